@@ -416,3 +416,80 @@ def refresh_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     zones.write.parquet(f"{run_dir(spark, 'refresh_zone_fit')}/centres")
     return zones
 
+
+
+# Streams over the feed -----------------------------------------------------
+
+FEED_FILE = "report_feed.parquet"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def _feed_upsert(spark: SparkSession, tables_dir: str, job: str) -> str:
+    from blotter.streaming.feed import start_feed_upsert
+
+    work = run_dir(spark, job)
+    _run(start_feed_upsert(spark, tables_dir, work, glob=FEED_FILE))
+    return work
+
+
+def streaming_current_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from blotter.streaming.feed import FEED_RECORD_SCHEMA, FeedTables
+
+    work = _feed_upsert(spark, tables_dir, "streaming_current_incidents")
+    return FeedTables(spark, work).current.read(FEED_RECORD_SCHEMA)
+
+
+def streaming_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from blotter.streaming.feed import FeedTables
+
+    work = _feed_upsert(spark, tables_dir, "streaming_category_counts")
+    counts = FeedTables(spark, work).category_counts
+    latest = counts.latest()
+    return spark.read.parquet(latest[1]).orderBy(F.col("n").desc(), F.col("category").asc())
+
+
+def streaming_time_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from blotter.streaming.feed import FeedTables
+
+    work = _feed_upsert(spark, tables_dir, "streaming_time_band_counts")
+    latest = FeedTables(spark, work).band_counts.latest()
+    return spark.read.parquet(latest[1]).orderBy("band_start")
+
+
+def streaming_outcomes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from blotter.streaming.feed import FeedTables
+
+    work = _feed_upsert(spark, tables_dir, "streaming_outcomes_by_location")
+    latest = FeedTables(spark, work).outcome_counts.latest()
+    return spark.read.parquet(latest[1])
+
+
+def streaming_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from blotter.streaming.feed import DELIVERY_SCHEMA, FeedTables, start_feed_dedup
+
+    work = run_dir(spark, "streaming_feed_dedup")
+    _run(start_feed_dedup(spark, tables_dir, work, glob=FEED_FILE))
+    return FeedTables(spark, work).deliveries.read(DELIVERY_SCHEMA)
+
+
+def streaming_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from blotter.streaming.feed import start_windowed_counts, windowed_counts_table
+
+    work = run_dir(spark, "streaming_windowed_counts")
+    _run(start_windowed_counts(spark, tables_dir, work, glob=FEED_FILE))
+    return windowed_counts_table(spark, work).orderBy("day", "category")
+
+
+def streaming_zone_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from blotter.streaming.feed import save_centres, start_zone_assignment
+
+    work = run_dir(spark, "streaming_zone_assignment")
+    _, _, model = _fit(spark, tables_dir)
+    save_centres(model, f"{work}/centres")
+    _run(start_zone_assignment(spark, tables_dir, f"{work}/centres", work, glob=FEED_FILE))
+    return spark.read.parquet(f"{work}/labels")

@@ -1,7 +1,342 @@
-"""SQL statements of what some queries return, used to cross-check them.
+"""SQL statements of what the queries return, used to cross-check them.
 
-Each statement runs on DuckDB over the input tables registered as views under
-their table names.
+Each statement is plain SQL for DuckDB over the input tables registered as
+views under their table names (``incident_reports``, ``export_lines``,
+``report_feed``). They restate the rules directly — regular expressions,
+row_number per key, plain GROUP BY — so a test that compares them with the
+Spark jobs checks the jobs against an independent formulation.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# Wall-clock text M/d/yyyy h:mm:ss AM|PM read as a zone-less timestamp;
+# NULL for impossible dates and hours outside 1..12.
+_CLOCK_RE = r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) ([AaPp][Mm])"
+_DECIMAL_RE = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+
+
+def _clock(col: str) -> str:
+    g = [f"regexp_extract({col}, '^{_CLOCK_RE}$', {i})" for i in range(8)]
+    hour12 = f"TRY_CAST({g[4]} AS INTEGER)"
+    hour24 = (f"((CASE WHEN {hour12} = 12 THEN 0 ELSE {hour12} END) + "
+              f"(CASE WHEN upper({g[7]}) = 'PM' THEN 12 ELSE 0 END))")
+    text = (f"{g[3]} || '-' || lpad({g[1]}, 2, '0') || '-' || lpad({g[2]}, 2, '0') || ' ' || "
+            f"lpad(CAST({hour24} AS VARCHAR), 2, '0') || ':' || {g[5]} || ':' || {g[6]}")
+    return (f"(CASE WHEN regexp_full_match(coalesce({col}, ''), '{_CLOCK_RE}') AND {hour12} BETWEEN 1 AND 12 "
+            f"THEN CAST(try_strptime({text}, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END)")
+
+
+def _decimal(col: str) -> str:
+    return f"TRY_CAST(nullif(regexp_extract({col}, '{_DECIMAL_RE}', 1), '') AS DOUBLE)"
+
+
+def _finite_pair(lat: str, lon: str) -> tuple[str, str]:
+    ok = f"(isfinite({lat}) AND isfinite({lon}))"
+    return (f"(CASE WHEN coalesce({ok}, false) THEN {lat} + 0.0 END)",
+            f"(CASE WHEN coalesce({ok}, false) THEN {lon} + 0.0 END)")
+
+
+_LAT, _LON = _finite_pair(_decimal("latitude"), _decimal("longitude"))
+
+PARSED_SNAPSHOT = f"""
+SELECT id AS incident_id,
+       {_clock('date_text')} AS occurred_at,
+       nullif(primary_type, '') AS category,
+       CASE WHEN arrest = 'true' THEN true WHEN arrest = 'false' THEN false END AS solved,
+       {_LAT} AS lat,
+       {_LON} AS lon,
+       {_clock('updated_on')} AS updated_at
+FROM incident_reports
+"""
+
+CURRENT_INCIDENTS = f"""
+SELECT incident_id, occurred_at, category, solved, lat, lon, updated_at
+FROM ({PARSED_SNAPSHOT}) p
+QUALIFY row_number() OVER (
+  PARTITION BY incident_id
+  ORDER BY updated_at DESC NULLS LAST, occurred_at DESC NULLS LAST, category DESC NULLS LAST,
+           solved DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST) = 1
+"""
+
+
+def _over_current(body: str) -> str:
+    return f"WITH cur AS ({CURRENT_INCIDENTS})\n{body}"
+
+
+_BAND = ("CASE WHEN h < 4 THEN '0-4' WHEN h < 8 THEN '4-8' WHEN h < 12 THEN '8-12' "
+         "WHEN h < 16 THEN '12-16' WHEN h < 20 THEN '16-20' ELSE '20-00' END")
+_MONTHS = ("['January','February','March','April','May','June','July','August',"
+           "'September','October','November','December']")
+
+CATEGORY_RANKING = _over_current(
+    "SELECT category, count(*) AS n FROM cur WHERE category IS NOT NULL GROUP BY category ORDER BY n DESC, category"
+)
+
+TIME_BAND_COUNTS = _over_current(f"""
+SELECT CAST(floor(h / 4) * 4 AS INTEGER) AS band_start, {_BAND} AS band, count(*) AS n
+FROM (SELECT hour(occurred_at) AS h FROM cur WHERE occurred_at IS NOT NULL)
+GROUP BY 1, 2 ORDER BY 1
+""")
+
+HOURLY_COUNTS = _over_current(
+    "SELECT CAST(hour(occurred_at) AS INTEGER) AS hour, count(*) AS n FROM cur "
+    "WHERE occurred_at IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+
+OUTCOMES_BY_LOCATION = _over_current(
+    "SELECT solved, lat, lon, count(*) AS n FROM cur "
+    "WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3"
+)
+
+TOP_MONTHS = _over_current(f"""
+SELECT month, {_MONTHS}[month] AS month_name, n FROM (
+  SELECT CAST(month(occurred_at) AS INTEGER) AS month, count(*) AS n FROM cur
+  WHERE occurred_at IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, month LIMIT 3
+""")
+
+MONTHLY_COUNTS = _over_current(
+    "SELECT CAST(year(occurred_at) AS INTEGER) AS year, CAST(month(occurred_at) AS INTEGER) AS month, "
+    "count(*) AS n FROM cur WHERE occurred_at IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"
+)
+
+DAILY_COUNTS = _over_current(
+    "SELECT CAST(occurred_at AS DATE) AS day, count(*) AS n FROM cur "
+    "WHERE occurred_at IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+
+WEEKDAY_HOUR_COUNTS = _over_current(
+    "SELECT CAST(isodow(occurred_at) AS INTEGER) AS weekday, CAST(hour(occurred_at) AS INTEGER) AS hour, "
+    "count(*) AS n FROM cur WHERE occurred_at IS NOT NULL GROUP BY 1, 2"
+)
+
+TIME_BAND_COUNTS_BY_CATEGORY = _over_current(f"""
+SELECT category, CAST(floor(h / 4) * 4 AS INTEGER) AS band_start, {_BAND} AS band, count(*) AS n
+FROM (SELECT category, hour(occurred_at) AS h FROM cur WHERE occurred_at IS NOT NULL AND category IS NOT NULL)
+GROUP BY 1, 2, 3
+""")
+
+_SHARE = ("CASE WHEN solved_n + unsolved_n > 0 THEN solved_n / CAST(solved_n + unsolved_n AS DOUBLE) END "
+          "AS solved_share")
+
+SOLVED_SHARE_BY_CATEGORY = _over_current(f"""
+SELECT category, n, solved_n, unsolved_n, {_SHARE} FROM (
+  SELECT category, count(*) AS n, count(*) FILTER (WHERE solved) AS solved_n,
+         count(*) FILTER (WHERE NOT solved) AS unsolved_n
+  FROM cur WHERE category IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, category
+""")
+
+SOLVED_SHARE_BY_TIME_BAND = _over_current(f"""
+SELECT band_start, band, n, solved_n, unsolved_n, {_SHARE} FROM (
+  SELECT CAST(floor(h / 4) * 4 AS INTEGER) AS band_start, {_BAND} AS band, count(*) AS n,
+         count(*) FILTER (WHERE solved) AS solved_n, count(*) FILTER (WHERE NOT solved) AS unsolved_n
+  FROM (SELECT hour(occurred_at) AS h, solved FROM cur WHERE occurred_at IS NOT NULL) GROUP BY 1, 2)
+ORDER BY band_start
+""")
+
+CATEGORY_RANKING_BY_YEAR = _over_current("""
+SELECT year, category, n,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY n DESC, category) AS INTEGER) AS rank
+FROM (SELECT CAST(year(occurred_at) AS INTEGER) AS year, category, count(*) AS n FROM cur
+      WHERE category IS NOT NULL AND occurred_at IS NOT NULL GROUP BY 1, 2)
+""")
+
+TOP_MONTHS_BY_YEAR = _over_current(f"""
+SELECT year, rank, month, {_MONTHS}[month] AS month_name, n FROM (
+  SELECT year, month, n, CAST(row_number() OVER (PARTITION BY year ORDER BY n DESC, month) AS INTEGER) AS rank
+  FROM (SELECT CAST(year(occurred_at) AS INTEGER) AS year, CAST(month(occurred_at) AS INTEGER) AS month,
+               count(*) AS n FROM cur WHERE occurred_at IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+""")
+
+LOCATION_HOTSPOTS = _over_current("""
+SELECT lat, lon, count(*) AS n, count(*) FILTER (WHERE solved) AS solved_n FROM cur
+WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2 ORDER BY n DESC, lat, lon LIMIT 10
+""")
+
+GRID_CELL_COUNTS = _over_current("""
+SELECT CAST(floor(CAST(round(lat * 1e6) AS BIGINT) / 10000) AS BIGINT) AS cell_row,
+       CAST(floor(CAST(round(lon * 1e6) AS BIGINT) / 10000) AS BIGINT) AS cell_col,
+       count(*) AS n, count(*) FILTER (WHERE solved) AS solved_n
+FROM cur WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
+""")
+
+POINT_FEATURES = _over_current("""
+SELECT lat, lon, CAST(round(lat * 1e6) AS BIGINT) AS x, CAST(round(lon * 1e6) AS BIGINT) AS y,
+       count(*) AS weight
+FROM cur WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
+""")
+
+BOTTOM_K = _over_current(
+    "SELECT category, count(*) AS n FROM cur WHERE category IS NOT NULL GROUP BY category "
+    "ORDER BY n ASC, category LIMIT 3"
+)
+
+# The current raw row of every record: the one whose parsed fields win.
+_CURRENT_RAW = f"""
+SELECT r.* FROM (
+  SELECT incident_reports.*, {_clock('date_text')} AS _occ, nullif(primary_type, '') AS _cat,
+         CASE WHEN arrest = 'true' THEN true WHEN arrest = 'false' THEN false END AS _sol,
+         {_LAT} AS _lat, {_LON} AS _lon, {_clock('updated_on')} AS _upd
+  FROM incident_reports) r
+QUALIFY row_number() OVER (
+  PARTITION BY id ORDER BY _upd DESC NULLS LAST, _occ DESC NULLS LAST, _cat DESC NULLS LAST,
+  _sol DESC NULLS LAST, _lat DESC NULLS LAST, _lon DESC NULLS LAST, block DESC NULLS LAST,
+  district DESC NULLS LAST) = 1
+"""
+
+COUNT_BY_DISTRICT = f"SELECT district, count(*) AS n FROM ({_CURRENT_RAW}) GROUP BY district"
+
+SORT_BY_COUNT = f"SELECT block, count(*) AS n FROM ({_CURRENT_RAW}) GROUP BY block ORDER BY n DESC, block"
+
+TOP_K_BLOCKS = f"SELECT block, count(*) AS n FROM ({_CURRENT_RAW}) GROUP BY block ORDER BY n DESC, block LIMIT 3"
+
+KEEP_NON_EMPTY = "SELECT id, updated_on, primary_type FROM incident_reports WHERE primary_type <> ''"
+
+KEEP_VALID_FLAG = (
+    "SELECT id, updated_on, arrest = 'true' AS solved FROM incident_reports WHERE arrest IN ('true', 'false')"
+)
+
+KEEP_VALID_POINTS = f"""
+SELECT id, updated_on, lat, lon FROM (
+  SELECT id, updated_on, {_LAT} AS lat, {_LON} AS lon FROM incident_reports) WHERE lat IS NOT NULL
+"""
+
+_ALL_COLUMNS = ("id, case_number, date_text, block, iucr, primary_type, description, location_description, "
+                "arrest, domestic, beat, district, ward, community_area, fbi_code, x_coordinate, y_coordinate, "
+                "incident_year, updated_on, latitude, longitude, location")
+
+EXACT_DUPLICATE_ROWS = (
+    f"SELECT id, updated_on, count(*) AS copies FROM incident_reports GROUP BY {_ALL_COLUMNS} HAVING count(*) >= 2"
+)
+
+DATA_QUALITY_SUMMARY = f"""
+WITH p AS ({PARSED_SNAPSHOT}),
+t AS (SELECT count(*) AS total,
+             count(*) FILTER (WHERE occurred_at IS NULL) AS bad_time,
+             count(*) FILTER (WHERE category IS NULL) AS no_category,
+             count(*) FILTER (WHERE solved IS NULL) AS bad_flag,
+             count(*) FILTER (WHERE lat IS NULL) AS no_point FROM p),
+r AS (SELECT coalesce(sum(c - 1), 0) AS repeated FROM (
+        SELECT count(*) AS c FROM incident_reports GROUP BY {_ALL_COLUMNS}))
+SELECT check_name, CAST(bad_rows AS BIGINT) AS bad_rows,
+       CASE WHEN total > 0 THEN bad_rows / CAST(total AS DOUBLE) END AS share
+FROM t, r, LATERAL (VALUES ('rows', total), ('bad_time', bad_time), ('no_category', no_category),
+                           ('bad_flag', bad_flag), ('no_point', no_point), ('repeated_row', repeated))
+     v(check_name, bad_rows)
+"""
+
+WITH_HOUR = f"SELECT incident_id, occurred_at, CAST(hour(occurred_at) AS INTEGER) AS hour FROM ({PARSED_SNAPSHOT})"
+
+WITH_TIME_BAND = f"""
+SELECT incident_id, h AS hour, CASE WHEN h IS NULL THEN NULL ELSE {_BAND} END AS band
+FROM (SELECT incident_id, CAST(hour(occurred_at) AS INTEGER) AS h FROM ({PARSED_SNAPSHOT}))
+"""
+
+WITH_MONTH = f"SELECT incident_id, occurred_at, CAST(month(occurred_at) AS INTEGER) AS month FROM ({PARSED_SNAPSHOT})"
+
+WITH_MONTH_NAME = f"""
+SELECT incident_id, m AS month, {_MONTHS}[m] AS month_name
+FROM (SELECT incident_id, CAST(month(occurred_at) AS INTEGER) AS m FROM ({PARSED_SNAPSHOT}))
+"""
+
+_FEED_LAT, _FEED_LON = _finite_pair("latitude", "longitude")
+CANONICAL_FEED = f"""
+SELECT id AS incident_id, msg_id, occurred_at, nullif(primary_type, '') AS category, arrest AS solved,
+       {_FEED_LAT} AS lat, {_FEED_LON} AS lon, updated_on AS updated_at
+FROM report_feed
+"""
+
+FEED_CURRENT_RECORDS = f"""
+SELECT * FROM ({CANONICAL_FEED})
+QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY updated_at DESC NULLS LAST, msg_id DESC) = 1
+"""
+
+UPSERT_FEED_INTO_INCIDENTS = f"""
+WITH cur AS ({CURRENT_INCIDENTS}),
+feed AS ({CANONICAL_FEED}),
+allv AS (
+  SELECT incident_id, occurred_at, category, solved, lat, lon, updated_at, 0 AS src, NULL::BIGINT AS msg_id,
+         'snapshot' AS source FROM cur
+  UNION ALL
+  SELECT incident_id, occurred_at, category, solved, lat, lon, updated_at, 1, msg_id, 'feed' FROM feed)
+SELECT incident_id, occurred_at, category, solved, lat, lon, updated_at, source FROM allv
+QUALIFY row_number() OVER (PARTITION BY incident_id
+                           ORDER BY updated_at DESC NULLS LAST, src DESC, msg_id DESC NULLS LAST) = 1
+"""
+
+LATE_ARRIVALS_BY_DAY = """
+WITH firsts AS (
+  SELECT * FROM report_feed
+  QUALIFY row_number() OVER (PARTITION BY id, updated_on ORDER BY received_at, msg_id) = 1)
+SELECT CAST(received_at AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE received_at > occurred_at + INTERVAL 7 DAY) AS late_n,
+       count(*) FILTER (WHERE occurred_at IS NULL) AS no_time_n
+FROM firsts GROUP BY 1 ORDER BY 1
+"""
+
+_HEADERS = """
+WITH h AS (SELECT file_name AS hf, regexp_replace(line, '\\r$', '') AS header FROM export_lines WHERE line_no = 1)
+"""
+
+DROP_HEADER_ROWS = _HEADERS + """
+SELECT line_id, file_name, line_no, line FROM export_lines LEFT JOIN h ON file_name = hf
+WHERE header IS NULL OR regexp_replace(line, '\\r$', '') <> header
+"""
+
+FIELDS_FROM_START = _HEADERS + """
+SELECT line_id, string_split(line, ',')[3] AS date_token, string_split(line, ',')[6] AS category_token
+FROM export_lines LEFT JOIN h ON file_name = hf
+WHERE header IS NULL OR regexp_replace(line, '\\r$', '') <> header
+"""
+
+FIELDS_FROM_END = _HEADERS + """
+SELECT line_id,
+       CASE WHEN len(t) >= 15 THEN t[len(t) - 14] END AS flag_token,
+       CASE WHEN len(t) >= 4 THEN t[len(t) - 3] END AS lat_token,
+       CASE WHEN len(t) >= 3 THEN t[len(t) - 2] END AS lon_token
+FROM (SELECT line_id, string_split(regexp_replace(line, ',+$', ''), ',') AS t
+      FROM export_lines LEFT JOIN h ON file_name = hf
+      WHERE header IS NULL OR regexp_replace(line, '\\r$', '') <> header)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "parse_report_snapshot": PARSED_SNAPSHOT,
+    "current_incidents": CURRENT_INCIDENTS,
+    "category_ranking": CATEGORY_RANKING,
+    "time_band_counts": TIME_BAND_COUNTS,
+    "hourly_counts": HOURLY_COUNTS,
+    "outcomes_by_location": OUTCOMES_BY_LOCATION,
+    "top_months": TOP_MONTHS,
+    "monthly_counts": MONTHLY_COUNTS,
+    "daily_counts": DAILY_COUNTS,
+    "weekday_hour_counts": WEEKDAY_HOUR_COUNTS,
+    "time_band_counts_by_category": TIME_BAND_COUNTS_BY_CATEGORY,
+    "solved_share_by_category": SOLVED_SHARE_BY_CATEGORY,
+    "solved_share_by_time_band": SOLVED_SHARE_BY_TIME_BAND,
+    "category_ranking_by_year": CATEGORY_RANKING_BY_YEAR,
+    "top_months_by_year": TOP_MONTHS_BY_YEAR,
+    "location_hotspots": LOCATION_HOTSPOTS,
+    "grid_cell_counts": GRID_CELL_COUNTS,
+    "point_features": POINT_FEATURES,
+    "bottom_k": BOTTOM_K,
+    "count_by": COUNT_BY_DISTRICT,
+    "sort_by_count": SORT_BY_COUNT,
+    "top_k": TOP_K_BLOCKS,
+    "keep_non_empty": KEEP_NON_EMPTY,
+    "keep_valid_flag": KEEP_VALID_FLAG,
+    "keep_valid_points": KEEP_VALID_POINTS,
+    "exact_duplicate_rows": EXACT_DUPLICATE_ROWS,
+    "data_quality_summary": DATA_QUALITY_SUMMARY,
+    "with_hour": WITH_HOUR,
+    "with_time_band": WITH_TIME_BAND,
+    "with_month": WITH_MONTH,
+    "with_month_name": WITH_MONTH_NAME,
+    "feed_current_records": FEED_CURRENT_RECORDS,
+    "upsert_feed_into_incidents": UPSERT_FEED_INTO_INCIDENTS,
+    "late_arrivals_by_day": LATE_ARRIVALS_BY_DAY,
+    "drop_header_rows": DROP_HEADER_ROWS,
+    "fields_from_start": FIELDS_FROM_START,
+    "fields_from_end": FIELDS_FROM_END,
+}
