@@ -31,7 +31,7 @@ def approx_counts(
     reported; the estimate never falls below the true count.
     """
     agg = df.where(F.col(col).isNotNull()).agg(
-        _top_k_items(col, k, max_items_tracked).alias("_items"),
+        _top_k_items(col, min(k, max_items_tracked), max_items_tracked).alias("_items"),
         F.count(F.lit(1)).alias("_total"),
     )
     items = agg.select("_total", F.explode("_items").alias("_it"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.temporal import MONTH_NAMES
@@ -136,8 +136,9 @@ def report_generation_run(
         def zone_part(folder):
             # Zone folders hold their centres in ranking order in one small file;
             # the row position keeps that order.
+            position = Window.orderBy(F.monotonically_increasing_id())
             return part(folder).select(
-                F.monotonically_increasing_id().cast("int").alias("zone_id"),
+                (F.row_number().over(position) - 1).cast("int").alias("zone_id"),
                 F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"),
                 F.lit(0).cast("bigint").alias("n"),
             )
