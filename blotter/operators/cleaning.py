@@ -101,20 +101,22 @@ class DataQualityError(ValueError):
 
 
 def enforce_quality(
-    summary: DataFrame,
+    summary: DataFrame | list,
     max_share: float | Mapping[str, float],
     action: str = "fail",
 ) -> list[tuple[str, float]]:
     """Compare each check's share with its limit; warn or raise on a breach.
 
-    ``summary`` is the six-row result of :func:`data_quality_summary`, so
-    collecting it is cheap. Returns the breaches as ``(check_name, share)``.
+    ``summary`` is the six-row result of :func:`data_quality_summary` (or its
+    collected rows), so collecting it is cheap. Returns the breaches as
+    ``(check_name, share)``.
     """
     limits = max_share if isinstance(max_share, Mapping) else {
         c: max_share for c in QUALITY_CHECKS if c != "rows"
     }
     breaches = []
-    for row in summary.collect():
+    rows = summary.collect() if isinstance(summary, DataFrame) else summary
+    for row in rows:
         limit = limits.get(row["check_name"])
         if limit is not None and row["share"] is not None and row["share"] > limit:
             breaches.append((row["check_name"], row["share"]))

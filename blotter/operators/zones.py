@@ -13,7 +13,8 @@ The repeatable fit is Lloyd's algorithm written as DataFrame aggregations:
   cluster layout. A zone without points keeps its centre;
 * it stops when no centre moves, or after ``max_rounds`` rounds.
 
-Each round is one scan of the cached points; the k centres travel inside the
+The distinct points are checkpointed to the shared folder before the
+rounds, which cuts their lineage. Each round is one scan of the cached points; the k centres travel inside the
 query as literals (k is a small, fixed bound), so nothing is joined or
 broadcast and only k rows per round reach the driver. Several fits (a sweep
 over k) share every scan.
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.parsing import micro_degrees
+from blotter.session import ensure_checkpoint_dir
 
 MICRO = 1e6
 
@@ -191,7 +193,11 @@ def fit_zones_many(points: DataFrame, ks: Sequence[int], max_rounds: int = 20) -
     ordered pass yields every start.
     """
     ks = sorted(set(int(k) for k in ks))
-    cached = points.select("x", "y", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    # The rounds rescan the points many times: write them once to the shared
+    # checkpoint folder (a lost executor then costs a re-read, not a re-parse
+    # of the incidents) and keep that copy cached.
+    ensure_checkpoint_dir(points.sparkSession)
+    cached = points.select("x", "y", "weight").checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         starts = start_centres(cached, max(ks)) if ks else []
         exact_long = _long_sums_are_exact(cached) if starts else True

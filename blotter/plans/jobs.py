@@ -79,8 +79,14 @@ def exact_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.exact_duplicate_rows(_reports(spark, tables_dir))
 
 
-def data_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cl.data_quality_summary(_reports(spark, tables_dir))
+def data_quality_summary(
+    spark: SparkSession, tables_dir: str, max_share: float = 0.5, action: str = "warn"
+) -> DataFrame:
+    """Field-check counts of the snapshot; warns (or fails) when a share passes ``max_share``."""
+    summary = cl.data_quality_summary(_reports(spark, tables_dir))
+    rows = summary.collect()
+    cl.enforce_quality(rows, max_share, action)
+    return spark.createDataFrame(rows, summary.schema)
 
 
 # Raw export lines ----------------------------------------------------------

@@ -61,3 +61,18 @@ def test_bands_and_months(spark):
     months = spark.range(0, 14).select(F.col("id").cast("int").alias("m"))
     names = {r["m"]: r["n"] for r in months.select("m", tf.month_name("m").alias("n")).collect()}
     assert names[1] == "January" and names[12] == "December" and names[0] is None and names[13] is None
+
+
+def test_quality_threshold(spark, data_dir):
+    import pytest
+
+    from blotter.operators.cleaning import DataQualityError, data_quality_summary, enforce_quality
+    from blotter.sources.tables import read_table
+
+    summary = data_quality_summary(read_table(spark, f"{data_dir}/odd", "incident_reports")).collect()
+    shares = {r["check_name"]: r["share"] for r in summary}
+    assert shares["rows"] == 1.0 and 0 < shares["repeated_row"] < 1
+    assert enforce_quality(summary, 1.0) == []
+    with pytest.raises(DataQualityError):
+        enforce_quality(summary, {"no_point": 0.0})
+    assert enforce_quality(summary, {"no_point": 0.0}, action="warn")[0][0] == "no_point"
