@@ -301,6 +301,172 @@ FROM (SELECT line_id, string_split(regexp_replace(line, ',+$', ''), ',') AS t
       WHERE header IS NULL OR regexp_replace(line, '\\r$', '') <> header)
 """
 
+def _zone_fit_ctes(source: str, k: int = 9, rounds: int = 20) -> str:
+    """CTEs of the repeatable zone fit over ``source`` (canonical rows), rounds unrolled.
+
+    ``c0`` holds the start centres and ``c<r>`` the centres after round r;
+    ``a<r+1>`` assigns every distinct point to its nearest centre of ``c<r>``
+    (ties to the lower zone id) with the squared distance. A round that
+    changes nothing repeats its input, so ``c<rounds>`` equals the centres of
+    a fit that stopped early.
+    """
+    ctes = [
+        f"cur AS MATERIALIZED ({source})",
+        "pts AS MATERIALIZED (SELECT CAST(round(lat * 1e6) AS BIGINT) AS x, CAST(round(lon * 1e6) AS BIGINT) AS y, "
+        "count(*) AS w FROM cur WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2)",
+        "c0 AS MATERIALIZED (SELECT zone_id, CAST(x AS DOUBLE) AS cx, CAST(y AS DOUBLE) AS cy FROM ("
+        "SELECT x, y, CAST(row_number() OVER (ORDER BY md5(CAST(x AS VARCHAR) || ',' || CAST(y AS VARCHAR)), x, y) "
+        f"- 1 AS INTEGER) AS zone_id FROM pts) WHERE zone_id < {k})",
+    ]
+    for r in range(1, rounds + 2):
+        ctes.append(
+            f"a{r} AS MATERIALIZED (SELECT p.x, p.y, p.w, c.zone_id, "
+            "(p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy) AS d "
+            f"FROM pts p, c{r - 1} c QUALIFY row_number() OVER (PARTITION BY p.x, p.y "
+            "ORDER BY (p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy), c.zone_id) = 1)"
+        )
+        if r <= rounds:
+            ctes.append(
+                f"c{r} AS MATERIALIZED (SELECT c.zone_id, "
+                "coalesce(CAST(s.sx AS DOUBLE) / CAST(s.sw AS DOUBLE), c.cx) AS cx, "
+                "coalesce(CAST(s.sy AS DOUBLE) / CAST(s.sw AS DOUBLE), c.cy) AS cy "
+                f"FROM c{r - 1} c LEFT JOIN (SELECT zone_id, sum(w) AS sw, sum(x * w) AS sx, sum(y * w) AS sy "
+                f"FROM a{r} GROUP BY zone_id) s USING (zone_id))"
+            )
+    ctes.append(f"fin AS (SELECT * FROM c{rounds})")
+    ctes.append(f"af AS (SELECT * FROM a{rounds + 1})")
+    ctes.append(
+        "zones AS (SELECT fin.zone_id, fin.cx / 1e6 AS center_lat, fin.cy / 1e6 AS center_lon, "
+        "coalesce(sz.n, 0) AS n FROM fin LEFT JOIN (SELECT zone_id, sum(w) AS n FROM af GROUP BY zone_id) sz "
+        "USING (zone_id))"
+    )
+    ctes.append(
+        "located AS (SELECT cur.*, af.zone_id FROM cur JOIN af "
+        "ON CAST(round(cur.lat * 1e6) AS BIGINT) = af.x AND CAST(round(cur.lon * 1e6) AS BIGINT) = af.y "
+        "WHERE cur.lat IS NOT NULL AND cur.lon IS NOT NULL)"
+    )
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+_ZONES = _zone_fit_ctes(CURRENT_INCIDENTS)
+
+FIT_ZONES = _ZONES + "SELECT CAST(zone_id AS INTEGER) AS zone_id, center_lat, center_lon, n FROM zones"
+
+DENSEST_ZONES = _ZONES + (
+    "SELECT CAST(zone_id AS INTEGER) AS zone_id, center_lat, center_lon, n FROM zones WHERE n > 0 "
+    "ORDER BY n DESC, zone_id LIMIT 3"
+)
+
+SPARSEST_ZONES = _ZONES + (
+    "SELECT CAST(zone_id AS INTEGER) AS zone_id, center_lat, center_lon, n FROM zones WHERE n > 0 "
+    "ORDER BY n ASC, zone_id LIMIT 3"
+)
+
+ZONE_COST = _ZONES + """
+SELECT coalesce(sum((l.lat - z.center_lat) * (l.lat - z.center_lat) + (l.lon - z.center_lon) * (l.lon - z.center_lon)),
+                0.0) AS cost, count(*) AS points
+FROM located l JOIN zones z USING (zone_id)
+"""
+
+ASSIGN_ZONES = _ZONES + "SELECT incident_id, CAST(zone_id AS INTEGER) AS zone_id FROM located"
+
+ZONE_SIZES = _ZONES + "SELECT CAST(zone_id AS INTEGER) AS zone_id, count(*) AS n FROM located GROUP BY 1"
+
+ATTACH_CENTERS = _ZONES + (
+    "SELECT CAST(z.zone_id AS INTEGER) AS zone_id, z.center_lat, z.center_lon, s.n FROM zones z "
+    "JOIN (SELECT zone_id, count(*) AS n FROM located GROUP BY 1) s USING (zone_id)"
+)
+
+POINTS_WITH_ZONES = _ZONES + (
+    "SELECT l.incident_id, l.lat, l.lon, CAST(l.zone_id AS INTEGER) AS zone_id, z.center_lat, z.center_lon "
+    "FROM located l JOIN zones z USING (zone_id)"
+)
+
+OUTCOMES_BY_ZONE = _ZONES + f"""
+SELECT CAST(zone_id AS INTEGER) AS zone_id, n, solved_n, unsolved_n, {_SHARE} FROM (
+  SELECT zone_id, count(*) AS n, count(*) FILTER (WHERE solved) AS solved_n,
+         count(*) FILTER (WHERE NOT solved) AS unsolved_n FROM located GROUP BY 1)
+"""
+
+ZONE_CATEGORY_MIX = _ZONES + """
+SELECT CAST(zone_id AS INTEGER) AS zone_id, category, n, n / CAST(sum(n) OVER (PARTITION BY zone_id) AS DOUBLE) AS share,
+       CAST(row_number() OVER (PARTITION BY zone_id ORDER BY n DESC, category) AS INTEGER) AS rank
+FROM (SELECT zone_id, category, count(*) AS n FROM located WHERE category IS NOT NULL GROUP BY 1, 2)
+"""
+
+ZONE_COUNTS_BY_TIME_BAND = _ZONES + f"""
+SELECT CAST(zone_id AS INTEGER) AS zone_id, CAST(floor(h / 4) * 4 AS INTEGER) AS band_start, {_BAND} AS band,
+       count(*) AS n
+FROM (SELECT zone_id, hour(occurred_at) AS h FROM located WHERE occurred_at IS NOT NULL) GROUP BY 1, 2, 3
+"""
+
+ZONE_MARKERS = _ZONES + """
+SELECT 'zones' AS layer, CAST(zone_id AS INTEGER) AS zone_id, center_lat AS lat, center_lon AS lon, flag, n FROM (
+  (SELECT zone_id, center_lat, center_lon, false AS flag, n FROM zones WHERE n > 0 ORDER BY n DESC, zone_id LIMIT 3)
+  UNION ALL
+  (SELECT zone_id, center_lat, center_lon, true AS flag, n FROM zones WHERE n > 0 ORDER BY n ASC, zone_id LIMIT 3))
+"""
+
+
+def _history(rounds: int = 20) -> str:
+    parts = []
+    for r in range(rounds + 1):
+        moved = "true" if r == 0 else (
+            f"EXISTS (SELECT 1 FROM c{r} n JOIN c{r - 1} o USING (zone_id) WHERE n.cx <> o.cx OR n.cy <> o.cy)"
+        )
+        parts.append(
+            f"SELECT {r} AS round_no, c.zone_id, c.cx, c.cy, (SELECT sum(w * d) FROM a{r + 1}) AS cost, "
+            f"{moved} AS moved FROM c{r} c"
+        )
+    body = " UNION ALL ".join(parts)
+    return _ZONES + f"""
+, hist AS ({body})
+SELECT CAST(round_no AS INTEGER) AS round_no, CAST(zone_id AS INTEGER) AS zone_id, cx / 1e6 AS center_lat,
+       cy / 1e6 AS center_lon, cost
+FROM hist WHERE round_no <= (SELECT max(round_no) FROM hist WHERE moved)
+"""
+
+
+FIT_ZONES_HISTORY = _history()
+
+REFRESH_ZONE_FIT = _zone_fit_ctes(
+    f"SELECT * FROM ({UPSERT_FEED_INTO_INCIDENTS})"
+) + "SELECT CAST(zone_id AS INTEGER) AS zone_id, center_lat, center_lon, n FROM zones"
+
+LOCATION_MARKERS = _over_current("""
+SELECT 'locations' AS layer, lat, lon, solved AS flag, n FROM (
+  SELECT solved, lat, lon, count(*) AS n FROM cur
+  WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3)
+ORDER BY n DESC, lat, lon, flag LIMIT 1000
+""")
+
+CAP_PER_LAYER = _over_current("""
+SELECT layer, lat, lon, n FROM (
+  SELECT CASE WHEN solved THEN 'solved' ELSE 'unsolved' END AS layer, lat, lon, n,
+         row_number() OVER (PARTITION BY solved ORDER BY n DESC, lat, lon) AS r
+  FROM (SELECT solved, lat, lon, count(*) AS n FROM cur
+        WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3))
+WHERE r <= 1000
+""")
+
+CHART_SERIES = _over_current(f"""
+SELECT 'q1' AS chart, coalesce(list(category ORDER BY n DESC, category), []) AS labels,
+       coalesce(list(n ORDER BY n DESC, category), []) AS counts, CAST(count(*) AS INTEGER) AS size
+FROM (SELECT category, count(*) AS n FROM cur WHERE category IS NOT NULL GROUP BY 1)
+UNION ALL
+SELECT 'q2', coalesce(list(band ORDER BY band_start), []), coalesce(list(n ORDER BY band_start), []),
+       CAST(count(*) AS INTEGER)
+FROM (SELECT CAST(floor(h / 4) * 4 AS INTEGER) AS band_start, {_BAND} AS band, count(*) AS n
+      FROM (SELECT hour(occurred_at) AS h FROM cur WHERE occurred_at IS NOT NULL) GROUP BY 1, 2)
+UNION ALL
+SELECT 'q5', coalesce(list(month_name ORDER BY n DESC, month), []), coalesce(list(n ORDER BY n DESC, month), []),
+       CAST(count(*) AS INTEGER)
+FROM (SELECT month, {_MONTHS}[month] AS month_name, n FROM (
+        SELECT CAST(month(occurred_at) AS INTEGER) AS month, count(*) AS n FROM cur
+        WHERE occurred_at IS NOT NULL GROUP BY 1) ORDER BY n DESC, month LIMIT 3)
+""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "parse_report_snapshot": PARSED_SNAPSHOT,
     "current_incidents": CURRENT_INCIDENTS,
@@ -339,4 +505,21 @@ ORACLE_SQL: dict[str, str] = {
     "drop_header_rows": DROP_HEADER_ROWS,
     "fields_from_start": FIELDS_FROM_START,
     "fields_from_end": FIELDS_FROM_END,
+    "fit_zones": FIT_ZONES,
+    "densest_zones": DENSEST_ZONES,
+    "sparsest_zones": SPARSEST_ZONES,
+    "zone_cost": ZONE_COST,
+    "assign_zones": ASSIGN_ZONES,
+    "zone_sizes": ZONE_SIZES,
+    "attach_centers": ATTACH_CENTERS,
+    "points_with_zones": POINTS_WITH_ZONES,
+    "outcomes_by_zone": OUTCOMES_BY_ZONE,
+    "zone_category_mix": ZONE_CATEGORY_MIX,
+    "zone_counts_by_time_band": ZONE_COUNTS_BY_TIME_BAND,
+    "zone_markers": ZONE_MARKERS,
+    "fit_zones_history": FIT_ZONES_HISTORY,
+    "refresh_zone_fit": REFRESH_ZONE_FIT,
+    "location_markers": LOCATION_MARKERS,
+    "cap_per_layer": CAP_PER_LAYER,
+    "chart_series": CHART_SERIES,
 }
