@@ -99,12 +99,11 @@ def with_nearest_zone(
     staged = df.select("*", *dists)
     d = [F.col(f"_d{i}") for i in range(slots)]
     best = F.least(*d) if slots > 1 else d[0]
-    zone = F.coalesce(*[F.when(d[i] == F.col("_dmin"), F.lit(i)) for i in range(slots)])
-    out = staged.withColumn("_dmin", best).withColumn(zone_col, zone.cast("int"))
+    nearest = F.array_position(F.array(*d), best) - F.lit(1)
+    out = [F.col(c) for c in df.columns] + [nearest.cast("int").alias(zone_col)]
     if dist_col:
-        out = out.withColumnRenamed("_dmin", dist_col)
-    drop = [f"_d{i}" for i in range(slots)] + ([] if dist_col else ["_dmin"])
-    return out.drop(*drop)
+        out.append(best.alias(dist_col))
+    return staged.select(*out)
 
 
 def _xy(points: DataFrame) -> tuple[Column, Column]:
@@ -162,11 +161,11 @@ def _round_stats(points: DataFrame, fits: dict[int, list[tuple[float, float]]],
     """One scan: per fit and zone, the weight, weighted sums and weighted squared distance."""
     x, y = _xy(points)
     w = F.col("weight")
-    rows = points.select("x", "y", "weight")
     if len(fits) > 1:
-        rows = rows.withColumn("_fit", F.explode(F.array(*[F.lit(k) for k in fits])))
+        rows = points.select("x", "y", "weight", F.explode(F.array(*[F.lit(k) for k in fits])).alias("_fit"))
         fit_key = F.col("_fit")
     else:
+        rows = points.select("x", "y", "weight")
         fit_key = F.lit(next(iter(fits)))
     zoned = with_nearest_zone(rows, fits, x, y, fit_col="_fit", dist_col="_dist")
     kind = "bigint" if exact_long else "decimal(38,0)"
