@@ -467,6 +467,118 @@ FROM (SELECT month, {_MONTHS}[month] AS month_name, n FROM (
 """)
 
 
+_CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
+
+
+def _unquote(f: str) -> str:
+    return (f"nullif(CASE WHEN starts_with({f}, '\"') THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') "
+            f"ELSE {f} END, '')")
+
+
+def _field(i: int) -> str:
+    return _unquote(f"_f[{i + 1}]")
+
+
+# Export lines classified (blank, header, field_count, bad_id, good), with the
+# unquoted fields of well-formed lines. Field numbers follow the 22-column layout.
+CLASSIFIED_LINES = f"""
+WITH h AS (SELECT file_name AS hf, any_value(regexp_replace(line, '\\r$', '')) AS header
+           FROM export_lines WHERE line_no = 1 GROUP BY 1),
+t AS (SELECT e.line_id, e.file_name, e.line_no, e.line, regexp_replace(e.line, '\\r$', '') AS text, h.header
+      FROM export_lines e LEFT JOIN h ON e.file_name = h.hf),
+f AS (SELECT *, regexp_full_match(text, '{_CSV_FIELD}(,{_CSV_FIELD}){{21}}') AS well_formed,
+             regexp_extract_all(text, '(^|,)({_CSV_FIELD})', 2) AS _f FROM t)
+SELECT line_id, file_name, line_no, line, _f,
+       CASE WHEN text = '' THEN 'blank'
+            WHEN header IS NOT NULL AND text = header THEN 'header'
+            WHEN NOT well_formed THEN 'field_count'
+            WHEN regexp_full_match(coalesce({_field(0)}, ''), '[0-9]+') AND TRY_CAST({_field(0)} AS BIGINT) IS NOT NULL
+                 THEN 'good'
+            ELSE 'bad_id' END AS kind
+FROM f
+"""
+
+_EXPORT_LAT, _EXPORT_LON = _finite_pair(_decimal(_field(19)), _decimal(_field(20)))
+
+READ_INCIDENTS = f"""
+SELECT file_name, line_no, CAST({_field(0)} AS BIGINT) AS incident_id,
+       {_clock(_field(2))} AS occurred_at,
+       {_field(5)} AS category,
+       CASE WHEN {_field(8)} = 'true' THEN true WHEN {_field(8)} = 'false' THEN false END AS solved,
+       {_EXPORT_LAT} AS lat, {_EXPORT_LON} AS lon,
+       {_clock(_field(18))} AS updated_at
+FROM ({CLASSIFIED_LINES}) WHERE kind = 'good'
+"""
+
+QUARANTINE_BAD_LINES = f"""
+SELECT line_id, file_name, line_no, line, kind AS reason FROM ({CLASSIFIED_LINES})
+WHERE kind IN ('field_count', 'bad_id')
+"""
+
+INGEST_EXPORT_FILES = f"""
+SELECT incident_id, occurred_at, category, solved, lat, lon, updated_at, file_name, line_no
+FROM ({READ_INCIDENTS})
+QUALIFY row_number() OVER (PARTITION BY incident_id
+                           ORDER BY updated_at DESC NULLS LAST, file_name DESC, line_no DESC) = 1
+"""
+
+
+def _feed_current_counts(body: str) -> str:
+    return f"WITH cur AS ({FEED_CURRENT_RECORDS})\n{body}"
+
+
+STREAMING_CATEGORY_COUNTS = _feed_current_counts(
+    "SELECT category, count(*) AS n FROM cur WHERE category IS NOT NULL GROUP BY 1 ORDER BY n DESC, category"
+)
+
+STREAMING_TIME_BAND_COUNTS = _feed_current_counts(f"""
+SELECT CAST(floor(h / 4) * 4 AS INTEGER) AS band_start, {_BAND} AS band, count(*) AS n
+FROM (SELECT hour(occurred_at) AS h FROM cur WHERE occurred_at IS NOT NULL) GROUP BY 1, 2 ORDER BY 1
+""")
+
+STREAMING_OUTCOMES_BY_LOCATION = _feed_current_counts(
+    "SELECT solved, lat, lon, count(*) AS n FROM cur "
+    "WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3"
+)
+
+STREAMING_FEED_DEDUP = """
+SELECT id, updated_on, msg_id, received_at FROM report_feed
+QUALIFY row_number() OVER (PARTITION BY id, updated_on ORDER BY received_at, msg_id) = 1
+"""
+
+STREAMING_ZONE_ASSIGNMENT = _ZONES + f"""
+, msgs AS (SELECT msg_id, incident_id AS id, CAST(round(lat * 1e6) AS BIGINT) AS x, CAST(round(lon * 1e6) AS BIGINT) AS y
+           FROM ({CANONICAL_FEED}) WHERE lat IS NOT NULL)
+SELECT m.msg_id, m.id, CAST(c.zone_id AS INTEGER) AS zone_id FROM msgs m, fin c
+QUALIFY row_number() OVER (PARTITION BY m.msg_id
+                           ORDER BY (m.x - c.cx) * (m.x - c.cx) + (m.y - c.cy) * (m.y - c.cy), c.zone_id) = 1
+"""
+
+_BATCH_ZONES = _zone_fit_ctes(INGEST_EXPORT_FILES)
+
+INCIDENT_BATCH_RUN = _BATCH_ZONES + f"""
+SELECT 'q1' AS result, (SELECT count(DISTINCT category) FROM cur WHERE category IS NOT NULL) AS rows
+UNION ALL SELECT 'q2', (SELECT count(DISTINCT CAST(floor(hour(occurred_at) / 4) AS INTEGER)) FROM cur
+                       WHERE occurred_at IS NOT NULL)
+UNION ALL SELECT 'q3-plus-dangereux', (SELECT least(3, count(*)) FROM zones WHERE n > 0)
+UNION ALL SELECT 'q3-moins-dangereux', (SELECT least(3, count(*)) FROM zones WHERE n > 0)
+UNION ALL SELECT 'q4', (SELECT count(*) FROM (SELECT DISTINCT solved, lat, lon FROM cur
+                       WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL))
+UNION ALL SELECT 'q5', (SELECT least(3, count(DISTINCT month(occurred_at))) FROM cur WHERE occurred_at IS NOT NULL)
+"""
+
+REPORT_GENERATION_RUN = _ZONES + f"""
+SELECT 'chart_q1' AS name, (SELECT count(DISTINCT category) FROM cur WHERE category IS NOT NULL) AS items
+UNION ALL SELECT 'chart_q2', (SELECT count(DISTINCT CAST(floor(hour(occurred_at) / 4) AS INTEGER)) FROM cur
+                             WHERE occurred_at IS NOT NULL)
+UNION ALL SELECT 'chart_q5', (SELECT least(3, count(DISTINCT month(occurred_at))) FROM cur
+                             WHERE occurred_at IS NOT NULL)
+UNION ALL SELECT 'circles', (SELECT least(1000, count(*)) FROM (SELECT DISTINCT solved, lat, lon FROM cur
+                            WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL))
+UNION ALL SELECT 'zones', (SELECT 2 * least(3, count(*)) FROM zones WHERE n > 0)
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "parse_report_snapshot": PARSED_SNAPSHOT,
     "current_incidents": CURRENT_INCIDENTS,
@@ -522,4 +634,17 @@ ORACLE_SQL: dict[str, str] = {
     "location_markers": LOCATION_MARKERS,
     "cap_per_layer": CAP_PER_LAYER,
     "chart_series": CHART_SERIES,
+    "read_incidents": READ_INCIDENTS,
+    "quarantine_bad_lines": QUARANTINE_BAD_LINES,
+    "ingest_export_files": INGEST_EXPORT_FILES,
+    "incremental_export_ingest": INGEST_EXPORT_FILES,
+    "streaming_current_incidents": FEED_CURRENT_RECORDS,
+    "streaming_restart_recovery": FEED_CURRENT_RECORDS,
+    "streaming_category_counts": STREAMING_CATEGORY_COUNTS,
+    "streaming_time_band_counts": STREAMING_TIME_BAND_COUNTS,
+    "streaming_outcomes_by_location": STREAMING_OUTCOMES_BY_LOCATION,
+    "streaming_feed_dedup": STREAMING_FEED_DEDUP,
+    "streaming_zone_assignment": STREAMING_ZONE_ASSIGNMENT,
+    "incident_batch_run": INCIDENT_BATCH_RUN,
+    "report_generation_run": REPORT_GENERATION_RUN,
 }

@@ -16,7 +16,12 @@ def tables(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+# Every statement whose query is a library job (queries that first cut the
+# tables into arriving files are checked with the entry points).
+NAMES = sorted(n for n in ORACLE_SQL if hasattr(jobs, n))
+
+
+@pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, tables, name):
     got = rows_of(getattr(jobs, name)(spark, tables))
     want = duck(tables).execute(ORACLE_SQL[name]).fetchall()
