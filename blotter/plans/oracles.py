@@ -579,6 +579,55 @@ UNION ALL SELECT 'zones', (SELECT 2 * least(3, count(*)) FROM zones WHERE n > 0)
 """
 
 
+# The six results of the five questions over current incidents, as one row set
+# per folder, used by the result-line and read-back statements.
+_SIX_RESULTS = _ZONES + f"""
+, q1 AS (SELECT category, count(*) AS n FROM cur WHERE category IS NOT NULL GROUP BY 1),
+q2 AS (SELECT {_BAND} AS band, count(*) AS n FROM (SELECT hour(occurred_at) AS h FROM cur
+       WHERE occurred_at IS NOT NULL) GROUP BY 1),
+q5 AS (SELECT {_MONTHS}[month] AS month_name, n FROM (SELECT CAST(month(occurred_at) AS INTEGER) AS month,
+       count(*) AS n FROM cur WHERE occurred_at IS NOT NULL GROUP BY 1) ORDER BY n DESC, month LIMIT 3),
+q4 AS (SELECT solved, lat, lon, count(*) AS n FROM cur
+       WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3),
+dense AS (SELECT * FROM zones WHERE n > 0 ORDER BY n DESC, zone_id LIMIT 3),
+sparse AS (SELECT * FROM zones WHERE n > 0 ORDER BY n ASC, zone_id LIMIT 3)
+"""
+
+WRITE_RESULT = _SIX_RESULTS + """
+SELECT 'q1' AS result, '(' || category || ',' || n || ')' AS line FROM q1
+UNION ALL SELECT 'q2', '(' || band || ',' || n || ')' FROM q2
+UNION ALL SELECT 'q5', '(' || month_name || ',' || n || ')' FROM q5
+UNION ALL SELECT 'q4', '((' || CAST(solved AS VARCHAR) || ',' || CAST(lat AS VARCHAR) || ',' || CAST(lon AS VARCHAR)
+                 || '),' || n || ')' FROM q4
+UNION ALL SELECT 'q3-plus-dangereux', '[' || CAST(center_lat AS VARCHAR) || ',' || CAST(center_lon AS VARCHAR) || ']'
+          FROM dense
+UNION ALL SELECT 'q3-moins-dangereux', '[' || CAST(center_lat AS VARCHAR) || ',' || CAST(center_lon AS VARCHAR) || ']'
+          FROM sparse
+"""
+
+READ_RESULT = _SIX_RESULTS + """
+SELECT 'q1' AS result, category AS label, NULL::BOOLEAN AS solved, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon,
+       n FROM q1
+UNION ALL SELECT 'q2', band, NULL, NULL, NULL, n FROM q2
+UNION ALL SELECT 'q5', month_name, NULL, NULL, NULL, n FROM q5
+UNION ALL SELECT 'q4', NULL, solved, lat, lon, n FROM q4
+UNION ALL SELECT 'q3-plus-dangereux', NULL, NULL, center_lat, center_lon, NULL FROM dense
+UNION ALL SELECT 'q3-moins-dangereux', NULL, NULL, center_lat, center_lon, NULL FROM sparse
+"""
+
+MARKER_DOCUMENT = _SIX_RESULTS + """
+, circles AS (SELECT * FROM q4 ORDER BY n DESC, lat, lon, solved LIMIT 1000),
+zl AS (SELECT false AS flag, * FROM dense UNION ALL SELECT true, * FROM sparse)
+SELECT 'circles' AS name, '{"objects":[' || coalesce(string_agg('{"circle":{"coordinates":[' || CAST(lat AS VARCHAR)
+       || ',' || CAST(lon AS VARCHAR) || ',' || CAST(solved AS VARCHAR) || ',' || n || ']}}', ','
+       ORDER BY n DESC, lat, lon, solved), '') || ']}' AS document FROM circles
+UNION ALL
+SELECT 'zones', '{"objects":[' || coalesce(string_agg('{"circle":{"coordinates":[' || CAST(center_lat AS VARCHAR)
+       || ',' || CAST(center_lon AS VARCHAR) || ',' || CAST(flag AS VARCHAR) || ']}}', ','
+       ORDER BY flag, CASE WHEN flag THEN n ELSE -n END, zone_id), '') || ']}' FROM zl
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "parse_report_snapshot": PARSED_SNAPSHOT,
     "current_incidents": CURRENT_INCIDENTS,
@@ -647,4 +696,7 @@ ORACLE_SQL: dict[str, str] = {
     "streaming_zone_assignment": STREAMING_ZONE_ASSIGNMENT,
     "incident_batch_run": INCIDENT_BATCH_RUN,
     "report_generation_run": REPORT_GENERATION_RUN,
+    "write_result": WRITE_RESULT,
+    "read_result": READ_RESULT,
+    "marker_document": MARKER_DOCUMENT,
 }

@@ -18,12 +18,14 @@ def tables(request, data_dir):
 
 # Every statement whose query is a library job (queries that first cut the
 # tables into arriving files are checked with the entry points).
-NAMES = sorted(n for n in ORACLE_SQL if hasattr(jobs, n))
+JOBS = {"write_result": jobs.write_result_lines, "read_result": jobs.read_result_rows}
+NAMES = sorted(n for n in ORACLE_SQL if hasattr(jobs, n) or n in JOBS)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, tables, name):
-    got = rows_of(getattr(jobs, name)(spark, tables))
+    job = JOBS.get(name) or getattr(jobs, name)
+    got = rows_of(job(spark, tables))
     want = duck(tables).execute(ORACLE_SQL[name]).fetchall()
     assert as_bag(got) == as_bag(want)
     if name in ORDERED:
