@@ -444,43 +444,40 @@ def _feed_upsert(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 
 def streaming_current_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import FEED_RECORD_SCHEMA, FeedTables
+    from blotter.streaming.feed import FeedTables
 
     work = _feed_upsert(spark, tables_dir, "streaming_current_incidents")
-    return FeedTables(spark, work).current.read(FEED_RECORD_SCHEMA)
+    return FeedTables(spark, work).current.read()
 
 
 def streaming_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from blotter.streaming.feed import FeedTables
 
     work = _feed_upsert(spark, tables_dir, "streaming_category_counts")
-    counts = FeedTables(spark, work).category_counts
-    latest = counts.latest()
-    return spark.read.parquet(latest[1]).orderBy(F.col("n").desc(), F.col("category").asc())
+    counts = FeedTables(spark, work).category_counts.read()
+    return counts.orderBy(F.col("n").desc(), F.col("category").asc())
 
 
 def streaming_time_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from blotter.streaming.feed import FeedTables
 
     work = _feed_upsert(spark, tables_dir, "streaming_time_band_counts")
-    latest = FeedTables(spark, work).band_counts.latest()
-    return spark.read.parquet(latest[1]).orderBy("band_start")
+    return FeedTables(spark, work).band_counts.read().orderBy("band_start")
 
 
 def streaming_outcomes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     from blotter.streaming.feed import FeedTables
 
     work = _feed_upsert(spark, tables_dir, "streaming_outcomes_by_location")
-    latest = FeedTables(spark, work).outcome_counts.latest()
-    return spark.read.parquet(latest[1])
+    return FeedTables(spark, work).outcome_counts.read()
 
 
 def streaming_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import DELIVERY_SCHEMA, FeedTables, start_feed_dedup
+    from blotter.streaming.feed import FeedTables, start_feed_dedup
 
     work = run_dir(spark, "streaming_feed_dedup")
     _run(start_feed_dedup(spark, tables_dir, work, glob=FEED_FILE))
-    return FeedTables(spark, work).deliveries.read(DELIVERY_SCHEMA)
+    return FeedTables(spark, work).deliveries.read()
 
 
 def streaming_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,27 +1,48 @@
-"""Tables kept as numbered, immutable snapshot folders.
-
-A writer never changes a folder it has finished: version ``n`` is written to a
-new folder ``v<n>-<token>``, and Spark's job commit marks it complete with a
-``_SUCCESS`` file. Readers take the highest complete version, so a job that
-stops halfway through a write leaves the previous version in force. Merges
-into these tables are idempotent (a max per key), so a batch that is replayed
-after a stop can safely be applied again.
+"""Keyed tables kept as immutable snapshot and delta folders.
+
+A writer never changes a folder it has finished. A full snapshot ``n`` is
+written to a new folder ``v<n>-<token>``; a micro-batch's changes are written
+to ``d<n>-<token>``; Spark's job commit marks either complete with a
+``_SUCCESS`` file, and incomplete folders are ignored. The table is the
+newest complete snapshot plus every complete delta numbered after it, merged
+by a max (or min) per key, so:
+
+* a micro-batch writes only its own rows, not the whole table;
+* a job that stops halfway through a write leaves the previous state in
+  force, and a replayed batch adds rows that the merge collapses again;
+* :meth:`VersionedTable.compact` folds the deltas into a new snapshot from
+  time to time, so reads stay cheap.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blotter.operators.versions import earliest_per_key, latest_per_key
+
 
 class VersionedTable:
-    """A table whose current state is its newest complete snapshot folder."""
+    """A keyed table made of a base snapshot and the deltas written after it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        keys: Sequence[str] | None = None,
+        order: Sequence[str] = (),
+        pick: str = "latest",
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys) if keys else None
+        self.order = list(order)
+        self.pick = latest_per_key if pick == "latest" else earliest_per_key
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -29,34 +50,61 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return jvm, path, path.getFileSystem(conf)
 
-    def versions(self) -> list[tuple[int, str]]:
-        """Complete versions as ``(number, path)``, oldest first."""
+    def _complete(self, prefix: str) -> list[tuple[int, str]]:
         jvm, root, fs = self._fs()
         if not fs.exists(root):
             return []
         out = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith("v") and "-" in name):
+            if not (status.isDirectory() and name.startswith(prefix) and "-" in name):
                 continue
-            number = name[1:].split("-", 1)[0]
+            number = name[len(prefix):].split("-", 1)[0]
             if number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 out.append((int(number), f"{self.root}/{name}"))
         return sorted(out)
 
+    def versions(self) -> list[tuple[int, str]]:
+        """Complete full snapshots as ``(number, path)``, oldest first."""
+        return self._complete("v")
+
+    def deltas(self) -> list[tuple[int, str]]:
+        """Complete deltas newer than the newest snapshot, oldest first."""
+        base = self.latest()
+        after = base[0] if base else -1
+        return [d for d in self._complete("d") if d[0] > after]
+
     def latest(self) -> tuple[int, str] | None:
         versions = self.versions()
         return versions[-1] if versions else None
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The newest complete version, or an empty table with ``schema``."""
-        latest = self.latest()
-        if latest is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(latest[1])
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def write(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as version ``version`` into a new folder and return its path."""
-        path = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+    def read(self) -> DataFrame:
+        """The current table: the newest snapshot merged with the deltas written after it."""
+        base = self.latest()
+        paths = ([base[1]] if base else []) + [p for _, p in self.deltas()]
+        rows = self._read_paths(paths)
+        if self.keys is None or len(paths) <= 1:
+            return rows
+        return self.pick(rows, self.keys, self.order, [f.name for f in self.schema.fields])
+
+    def _write(self, df: DataFrame, prefix: str, number: int) -> str:
+        path = f"{self.root}/{prefix}{number:012d}-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
         return path
+
+    def write(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as the full snapshot ``version`` in a new folder."""
+        return self._write(df, "v", version)
+
+    def write_delta(self, df: DataFrame, number: int) -> str:
+        """Write the changes of batch ``number``; merged with the table on read."""
+        return self._write(df, "d", number)
+
+    def compact(self, version: int) -> str:
+        """Fold the snapshot and its deltas into a new snapshot ``version``."""
+        return self.write(self.read(), version)

@@ -5,10 +5,10 @@ New export files land in an incoming folder as Parquet files of raw lines
 Parquet file. A file stream picks up the files not yet ingested; its
 checkpoint records which ones are done, so a restart resumes where the last
 committed batch ended and a file is never applied twice or skipped. Each
-batch is classified as in the batch ingest (headers, blank and bad lines),
-its good lines are merged into the current incident table by
-``incident_id`` (latest ``updated_at``, then greatest file name and line
-number) and its bad lines into the quarantine table. Both merges are
+batch is classified as in the batch ingest (headers, blank and bad lines);
+its good lines become a delta of the current incident table, merged on read
+by ``incident_id`` (latest ``updated_at``, then greatest file name and line
+number), and its bad lines a delta of the quarantine. The merges are
 idempotent, so a batch replayed after a stop mid-write changes nothing
 further, and the final table equals one batch ingest of all files.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators.versions import latest_per_key
 from blotter.sources import export as ex
 from blotter.sources.tables import EXPORT_LINES_SCHEMA
 from blotter.sources.versioned import VersionedTable
@@ -46,35 +45,42 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 class ExportIngest:
-    """Folders of one incremental ingest below ``work_dir`` and its ``foreachBatch`` step."""
+    """Tables of one incremental ingest below ``work_dir`` and its ``foreachBatch`` step.
 
-    def __init__(self, spark: SparkSession, work_dir: str, layout: ex.ExportLayout = ex.STANDARD_LAYOUT):
+    Each batch writes only its own rows: the current version of every record
+    it contains (a delta of the incident table) and its bad lines (a delta of
+    the quarantine). Every ``compact_every`` batches both tables are folded
+    into new snapshots.
+    """
+
+    def __init__(self, spark: SparkSession, work_dir: str, layout: ex.ExportLayout = ex.STANDARD_LAYOUT,
+                 compact_every: int = 10):
         base = work_dir.rstrip("/")
         self.spark = spark
         self.layout = layout
-        self.incidents = VersionedTable(spark, f"{base}/incidents")
-        self.quarantine = VersionedTable(spark, f"{base}/quarantine")
+        self.compact_every = compact_every
+        self.incidents = VersionedTable(spark, f"{base}/incidents", INCIDENT_TABLE_SCHEMA,
+                                        ["incident_id"], ex.EXPORT_VERSION_ORDER)
+        self.quarantine = VersionedTable(spark, f"{base}/quarantine", QUARANTINE_SCHEMA,
+                                         ["line_id"], ["file_name", "line_no"])
         self.checkpoint = f"{base}/_checkpoints/ingest"
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         classified = ex.classify_lines(batch, self.layout).persist()
         try:
-            good = ex.good_rows(classified, self.layout)
-            previous = self.incidents.read(INCIDENT_TABLE_SCHEMA)
-            merged = ex.current_from_export(previous.unionByName(good.select(*ex.INGESTED_COLUMNS)))
-            bad = ex.bad_rows(classified)
-            held = self.quarantine.read(QUARANTINE_SCHEMA)
-            quarantine = latest_per_key(held.unionByName(bad), ["line_id"], ["file_name", "line_no"])
-            self.quarantine.write(quarantine, batch_id)
-            self.incidents.write(merged, batch_id)
+            self.quarantine.write_delta(ex.bad_rows(classified), batch_id)
+            self.incidents.write_delta(ex.current_from_export(ex.good_rows(classified, self.layout)), batch_id)
         finally:
             classified.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.quarantine.compact(batch_id)
+            self.incidents.compact(batch_id)
 
     def table(self) -> DataFrame:
-        return self.incidents.read(INCIDENT_TABLE_SCHEMA)
+        return self.incidents.read()
 
     def quarantined(self) -> DataFrame:
-        return self.quarantine.read(QUARANTINE_SCHEMA)
+        return self.quarantine.read()
 
 
 def start_export_ingest(

@@ -4,12 +4,13 @@ The feed is read as a file stream of Parquet files (new files are new
 messages). Every job keeps its progress in a checkpoint folder, so a restart
 resumes after the last committed micro-batch and never loses or repeats a
 file. Keyed tables are maintained by :class:`UpsertSink` from
-``foreachBatch``: each batch is merged into the newest snapshot of the table
-by a max per key and written as a new snapshot (see
+``foreachBatch``: each batch writes only its own winners per key as a delta,
+readers merge the newest snapshot with the deltas after it by a max per key,
+and the deltas are compacted into a snapshot every few batches (see
 :mod:`blotter.sources.versioned`); because the merge is idempotent, a batch
 replayed after a stop mid-write changes nothing further. Result tables that
 depend on the current records (category counts, band counts, outcome counts)
-are recomputed from the new snapshot in the same batch.
+are recomputed from the merged table in the same batch.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.operators.feed import FEED_COLUMNS, FEED_VERSION_ORDER, canonical_feed
-from blotter.operators.versions import earliest_per_key, latest_per_key
+from blotter.operators.feed import FEED_VERSION_ORDER, canonical_feed
 from blotter.operators.zones import ZoneModel, with_nearest_zone
 from blotter.functions.parsing import micro_degrees
 from blotter.plans import analyses as an
@@ -70,40 +70,41 @@ def feed_stream(
 
 
 class UpsertSink:
-    """``foreachBatch`` function merging each micro-batch into a keyed snapshot table.
+    """``foreachBatch`` function merging each micro-batch into a keyed table.
 
-    ``pick`` is 'latest' (greatest ``order`` wins) or 'earliest'. ``derived``
-    maps a table name to a function of the merged table; each derived table is
-    rewritten from the new snapshot in the same batch.
+    The batch's own winners per key are written as a delta of ``table``
+    (work and output proportional to the batch); every ``compact_every``
+    batches the deltas are folded into a new snapshot. ``derived`` maps a
+    name to a result table and a function of the merged table; each derived
+    result is rewritten from the merged table in the same batch.
     """
 
     def __init__(
         self,
         table: VersionedTable,
-        schema: T.StructType,
-        keys: Sequence[str],
-        order: Sequence[str],
-        pick: str = "latest",
         prepare: Callable[[DataFrame], DataFrame] | None = None,
         derived: dict[str, tuple[VersionedTable, Callable[[DataFrame], DataFrame]]] | None = None,
+        compact_every: int = 10,
     ):
         self.table = table
-        self.schema = schema
-        self.columns = [f.name for f in schema.fields]
-        self.keys = list(keys)
-        self.order = list(order)
-        self.pick = latest_per_key if pick == "latest" else earliest_per_key
+        self.columns = [f.name for f in table.schema.fields]
         self.prepare = prepare
         self.derived = derived or {}
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
-        previous = self.table.read(self.schema)
-        merged = self.pick(previous.unionByName(rows.select(*self.columns)), self.keys, self.order, self.columns)
-        path = self.table.write(merged, batch_id)
-        current = batch.sparkSession.read.schema(self.schema).parquet(path)
-        for table, fn in self.derived.values():
-            table.write(fn(current), batch_id)
+        winners = self.table.pick(rows.select(*self.columns), self.table.keys, self.table.order, self.columns)
+        self.table.write_delta(winners, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact(batch_id)
+        if self.derived:
+            current = self.table.read().persist()
+            try:
+                for table, fn in self.derived.values():
+                    table.write(fn(current), batch_id)
+            finally:
+                current.unpersist()
 
 
 def _start(stream: DataFrame, sink: Callable, checkpoint: str, available_now: bool,
@@ -116,18 +117,38 @@ def _start(stream: DataFrame, sink: Callable, checkpoint: str, available_now: bo
     return writer.start()
 
 
+CATEGORY_COUNT_SCHEMA = T.StructType([
+    T.StructField("category", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+BAND_COUNT_SCHEMA = T.StructType([
+    T.StructField("band_start", T.IntegerType()),
+    T.StructField("band", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+OUTCOME_COUNT_SCHEMA = T.StructType([
+    T.StructField("solved", T.BooleanType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("n", T.LongType()),
+])
+
+
 class FeedTables:
-    """The folders of one feed-processing deployment below ``work_dir``."""
+    """The tables of one feed-processing deployment below ``work_dir``."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         base = work_dir.rstrip("/")
         self.spark = spark
         self.base = base
-        self.current = VersionedTable(spark, f"{base}/current_records")
-        self.category_counts = VersionedTable(spark, f"{base}/category_counts")
-        self.band_counts = VersionedTable(spark, f"{base}/time_band_counts")
-        self.outcome_counts = VersionedTable(spark, f"{base}/outcomes_by_location")
-        self.deliveries = VersionedTable(spark, f"{base}/first_deliveries")
+        self.current = VersionedTable(spark, f"{base}/current_records", FEED_RECORD_SCHEMA,
+                                      ["incident_id"], FEED_VERSION_ORDER)
+        self.category_counts = VersionedTable(spark, f"{base}/category_counts", CATEGORY_COUNT_SCHEMA)
+        self.band_counts = VersionedTable(spark, f"{base}/time_band_counts", BAND_COUNT_SCHEMA)
+        self.outcome_counts = VersionedTable(spark, f"{base}/outcomes_by_location", OUTCOME_COUNT_SCHEMA)
+        self.deliveries = VersionedTable(spark, f"{base}/first_deliveries", DELIVERY_SCHEMA,
+                                         ["id", "updated_on"], ["received_at", "msg_id"], pick="earliest")
+        self.windowed = VersionedTable(spark, f"{base}/windowed_counts", WINDOWED_SCHEMA, ["day", "category"], ["n"])
         self.checkpoint = f"{base}/_checkpoints"
 
 
@@ -156,10 +177,7 @@ def start_feed_upsert(
             "time_band_counts": (tables.band_counts, an.time_band_counts),
             "outcomes_by_location": (tables.outcome_counts, an.outcomes_by_location),
         }
-    sink = UpsertSink(
-        tables.current, FEED_RECORD_SCHEMA, ["incident_id"], FEED_VERSION_ORDER,
-        prepare=canonical_feed, derived=derived,
-    )
+    sink = UpsertSink(tables.current, prepare=canonical_feed, derived=derived)
     stream = feed_stream(spark, source_dir, glob, max_files_per_trigger)
     return _start(stream, sink, f"{tables.checkpoint}/upsert", available_now, processing_time)
 
@@ -178,8 +196,7 @@ def start_feed_dedup(
     result does not depend on batch boundaries or processing order.
     """
     tables = FeedTables(spark, work_dir)
-    sink = UpsertSink(tables.deliveries, DELIVERY_SCHEMA, ["id", "updated_on"], ["received_at", "msg_id"],
-                      pick="earliest")
+    sink = UpsertSink(tables.deliveries)
     stream = feed_stream(spark, source_dir, glob, max_files_per_trigger)
     return _start(stream, sink, f"{tables.checkpoint}/dedup", available_now, None)
 
@@ -201,8 +218,7 @@ def start_windowed_counts(
     into a snapshot table keyed by (day, category); counts only grow, so the
     greatest count is the current one.
     """
-    table = VersionedTable(spark, f"{work_dir.rstrip('/')}/windowed_counts")
-    schema = WINDOWED_SCHEMA
+    tables = FeedTables(spark, work_dir)
     ts = F.col("occurred_at")
     # The instant whose UTC wall clock equals the zone-less time, so day windows
     # are calendar days as written whatever the session time zone.
@@ -221,7 +237,7 @@ def start_windowed_counts(
             "category", "n",
         )
     )
-    sink = UpsertSink(table, schema, ["day", "category"], ["n"])
+    sink = UpsertSink(tables.windowed)
     writer = (counts.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", f"{work_dir.rstrip('/')}/_checkpoints/windowed"))
     if available_now:
@@ -230,8 +246,7 @@ def start_windowed_counts(
 
 
 def windowed_counts_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    table = VersionedTable(spark, f"{work_dir.rstrip('/')}/windowed_counts")
-    return table.read(WINDOWED_SCHEMA)
+    return FeedTables(spark, work_dir).windowed.read()
 
 
 def save_centres(model: ZoneModel, path: str) -> None:

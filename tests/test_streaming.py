@@ -11,8 +11,6 @@ from blotter.plans.batch import ingest_export_files
 from blotter.sources.tables import read_table
 from blotter.streaming.export_ingest import ExportIngest, start_export_ingest
 from blotter.streaming.feed import (
-    DELIVERY_SCHEMA,
-    FEED_RECORD_SCHEMA,
     FeedTables,
     start_feed_dedup,
     start_feed_upsert,
@@ -32,12 +30,12 @@ def test_feed_upsert_equals_batch(spark, data_dir, scratch_dir):
     q.awaitTermination()
     tables = FeedTables(spark, f"{scratch_dir}/work")
     files = glob.glob(f"{scratch_dir}/in/*.parquet")
-    assert len(files) > 1 and len(tables.current.versions()) == len(files)
+    assert len(files) > 1 and len(tables.current.deltas()) == len(files)
     batch = feed_current_records(feed)
-    assert as_bag(rows_of(tables.current.read(FEED_RECORD_SCHEMA))) == as_bag(rows_of(batch))
-    counts = spark.read.parquet(tables.category_counts.latest()[1])
+    assert as_bag(rows_of(tables.current.read())) == as_bag(rows_of(batch))
+    counts = tables.category_counts.read()
     assert as_bag(rows_of(counts)) == as_bag(rows_of(an.category_ranking(batch)))
-    bands = spark.read.parquet(tables.band_counts.latest()[1])
+    bands = tables.band_counts.read()
     assert as_bag(rows_of(bands)) == as_bag(rows_of(an.time_band_counts(batch)))
 
 
@@ -53,7 +51,7 @@ def test_feed_upsert_survives_stops(spark, data_dir, scratch_dir):
     q = start_feed_upsert(spark, f"{scratch_dir}/in", f"{scratch_dir}/work", max_files_per_trigger=1,
                           with_counts=False)
     q.awaitTermination()
-    got = FeedTables(spark, f"{scratch_dir}/work").current.read(FEED_RECORD_SCHEMA)
+    got = FeedTables(spark, f"{scratch_dir}/work").current.read()
     assert as_bag(rows_of(got)) == as_bag(rows_of(feed_current_records(feed)))
 
 
@@ -61,7 +59,7 @@ def test_feed_dedup_keeps_first_arrival(spark, data_dir, scratch_dir):
     feed = _split_feed(spark, data_dir, f"{scratch_dir}/in")
     q = start_feed_dedup(spark, f"{scratch_dir}/in", f"{scratch_dir}/work", max_files_per_trigger=2)
     q.awaitTermination()
-    got = FeedTables(spark, f"{scratch_dir}/work").deliveries.read(DELIVERY_SCHEMA)
+    got = FeedTables(spark, f"{scratch_dir}/work").deliveries.read()
     want = first_deliveries(feed).select("id", "updated_on", "msg_id", "received_at")
     assert as_bag(rows_of(got)) == as_bag(rows_of(want))
 
@@ -78,3 +76,20 @@ def test_incremental_ingest_equals_batch_ingest(spark, data_dir, scratch_dir):
     from blotter.sources.export import quarantine_bad_lines
 
     assert as_bag(rows_of(ingest.quarantined())) == as_bag(rows_of(quarantine_bad_lines(lines)))
+
+
+def test_compaction_keeps_the_table(spark, data_dir, scratch_dir):
+    from blotter.streaming.feed import UpsertSink
+
+    feed = _split_feed(spark, data_dir, f"{scratch_dir}/in", parts=8)
+    tables = FeedTables(spark, f"{scratch_dir}/work")
+    q = start_feed_upsert(spark, f"{scratch_dir}/in", f"{scratch_dir}/work", max_files_per_trigger=1,
+                          with_counts=False)
+    q.awaitTermination()
+    before = as_bag(rows_of(tables.current.read()))
+    tables.current.compact(10_000)
+    assert tables.current.deltas() == [] and tables.current.latest()[0] == 10_000
+    assert as_bag(rows_of(tables.current.read())) == before == as_bag(rows_of(feed_current_records(feed)))
+    # Replaying a batch after compaction changes nothing.
+    UpsertSink(tables.current, prepare=None)(tables.current.read(), 10_001)
+    assert as_bag(rows_of(tables.current.read())) == before
