@@ -268,3 +268,28 @@ def zone_category_mix(current: DataFrame, model) -> DataFrame:
     return rank_within(shared, ["zone_id"], [F.col("n").desc(), F.col("category").asc()]).select(
         "zone_id", "category", "n", "share", "rank"
     )
+
+
+def repeat_locations(current: DataFrame, min_years: int = 3) -> DataFrame:
+    """Exact positions with incidents in at least ``min_years`` distinct calendar years.
+
+    A persistent hot spot, as opposed to a one-year cluster. Two grouped
+    aggregates (position and year, then position) instead of a distinct
+    count, so a very busy position is still combined inside each task.
+    Incidents without a time or a position are left out. Ordered by years,
+    then incidents, descending.
+    """
+    per_year = (
+        current.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("occurred_at").isNotNull())
+        .groupBy("lat", "lon", tf.year_of("occurred_at").alias("year"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    spots = per_year.groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).cast("int").alias("years"),
+        F.sum("n").cast("bigint").alias("n"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    return spots.where(F.col("years") >= min_years).orderBy(
+        F.col("years").desc(), F.col("n").desc(), F.col("lat").asc(), F.col("lon").asc()
+    )

@@ -261,6 +261,10 @@ def location_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.location_hotspots(_current(spark, tables_dir))
 
 
+def repeat_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.repeat_locations(_current(spark, tables_dir))
+
+
 def grid_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.grid_cell_counts(_current(spark, tables_dir))
 

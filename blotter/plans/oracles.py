@@ -628,6 +628,16 @@ SELECT 'zones', '{"objects":[' || coalesce(string_agg('{"circle":{"coordinates":
 """
 
 
+REPEAT_LOCATIONS = _over_current("""
+SELECT lat, lon, CAST(count(*) AS INTEGER) AS years, CAST(sum(n) AS BIGINT) AS n,
+       min(year) AS first_year, max(year) AS last_year
+FROM (SELECT lat, lon, CAST(year(occurred_at) AS INTEGER) AS year, count(*) AS n FROM cur
+      WHERE lat IS NOT NULL AND lon IS NOT NULL AND occurred_at IS NOT NULL GROUP BY 1, 2, 3)
+GROUP BY 1, 2 HAVING count(*) >= 3
+ORDER BY years DESC, n DESC, lat, lon
+""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "parse_report_snapshot": PARSED_SNAPSHOT,
     "current_incidents": CURRENT_INCIDENTS,
@@ -699,4 +709,5 @@ ORACLE_SQL: dict[str, str] = {
     "write_result": WRITE_RESULT,
     "read_result": READ_RESULT,
     "marker_document": MARKER_DOCUMENT,
+    "repeat_locations": REPEAT_LOCATIONS,
 }
