@@ -192,11 +192,14 @@ def fit_zones_many(points: DataFrame, ks: Sequence[int], max_rounds: int = 20) -
     ordered pass yields every start.
     """
     ks = sorted(set(int(k) for k in ks))
-    # The rounds rescan the points many times: write them once to the shared
-    # checkpoint folder (a lost executor then costs a re-read, not a re-parse
-    # of the incidents) and keep that copy cached.
-    ensure_checkpoint_dir(points.sparkSession)
-    cached = points.select("x", "y", "weight").checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # The rounds rescan the points many times: spread them evenly over the
+    # cluster's cores, write them once to the shared checkpoint folder (a lost
+    # executor then costs a re-read, not a re-parse of the incidents) and keep
+    # that copy cached.
+    spark = points.sparkSession
+    ensure_checkpoint_dir(spark)
+    balanced = points.select("x", "y", "weight").repartition(spark.sparkContext.defaultParallelism)
+    cached = balanced.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         starts = start_centres(cached, max(ks)) if ks else []
         exact_long = _long_sums_are_exact(cached) if starts else True
