@@ -47,6 +47,18 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_feed")
 
 
+def _stored(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and return the stored table."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _maybe_written(df: DataFrame, out_dir: str | None, mode: str = "errorifexists") -> DataFrame:
+    if out_dir:
+        df.write.mode(mode).parquet(out_dir)
+    return df
+
+
 def _fit(spark: SparkSession, tables_dir: str, k: int = 9):
     current = _current(spark, tables_dir)
     points = zn.point_features(current)
@@ -59,8 +71,10 @@ def parse_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parse(_reports(spark, tables_dir))
 
 
-def current_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _current(spark, tables_dir)
+def current_incidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current version of every record as a table and return it."""
+    path = out_dir or f"{run_dir(spark, 'current_incidents')}/incidents"
+    return _stored(_current(spark, tables_dir), path)
 
 
 def keep_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +121,10 @@ def read_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.read_incidents(_lines(spark, tables_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ex.quarantine_bad_lines(_lines(spark, tables_dir))
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rejected export lines to a quarantine table and return it."""
+    path = out_dir or f"{run_dir(spark, 'quarantine_bad_lines')}/quarantine"
+    return _stored(ex.quarantine_bad_lines(_lines(spark, tables_dir)), path)
 
 
 def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,20 +136,20 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The five questions --------------------------------------------------------
 
-def category_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.category_ranking(_current(spark, tables_dir))
+def category_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _maybe_written(an.category_ranking(_current(spark, tables_dir)), out_dir)
 
 
-def time_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.time_band_counts(_current(spark, tables_dir))
+def time_band_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _maybe_written(an.time_band_counts(_current(spark, tables_dir)), out_dir)
 
 
-def outcomes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.outcomes_by_location(_current(spark, tables_dir))
+def outcomes_by_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _maybe_written(an.outcomes_by_location(_current(spark, tables_dir)), out_dir)
 
 
-def top_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_months(_current(spark, tables_dir))
+def top_months(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _maybe_written(an.top_months(_current(spark, tables_dir)), out_dir)
 
 
 def fit_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,14 +157,14 @@ def fit_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.zones(spark)
 
 
-def densest_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def densest_zones(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     _, _, model = _fit(spark, tables_dir)
-    return zn.densest_zones(model.zones(spark))
+    return _maybe_written(zn.densest_zones(model.zones(spark)), out_dir)
 
 
-def sparsest_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sparsest_zones(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     _, _, model = _fit(spark, tables_dir)
-    return zn.sparsest_zones(model.zones(spark))
+    return _maybe_written(zn.sparsest_zones(model.zones(spark)), out_dir)
 
 
 def zone_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,8 +427,10 @@ def feed_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _feed_current(_feed(spark, tables_dir))
 
 
-def upsert_feed_into_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _upsert(_current(spark, tables_dir), _feed(spark, tables_dir))
+def upsert_feed_into_incidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the current incident table, write the merged table and return it."""
+    path = out_dir or f"{run_dir(spark, 'upsert_feed_into_incidents')}/incidents"
+    return _stored(_upsert(_current(spark, tables_dir), _feed(spark, tables_dir)), path)
 
 
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

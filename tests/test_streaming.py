@@ -93,3 +93,14 @@ def test_compaction_keeps_the_table(spark, data_dir, scratch_dir):
     # Replaying a batch after compaction changes nothing.
     UpsertSink(tables.current, prepare=None)(tables.current.read(), 10_001)
     assert as_bag(rows_of(tables.current.read())) == before
+
+
+def test_upsert_twice_changes_nothing(spark, data_dir):
+    from blotter.operators.feed import upsert_feed_into_incidents
+
+    from blotter.plans import jobs
+
+    feed = read_table(spark, f"{data_dir}/odd", "report_feed")
+    once = upsert_feed_into_incidents(jobs.current_incidents(spark, f"{data_dir}/odd"), feed)
+    twice = upsert_feed_into_incidents(once.drop("source"), feed)
+    assert as_bag(rows_of(once.drop("source"))) == as_bag(rows_of(twice.drop("source")))
