@@ -12,6 +12,13 @@ by a max (or min) per key, so:
   force, and a replayed batch adds rows that the merge collapses again;
 * :meth:`VersionedTable.compact` folds the deltas into a new snapshot from
   time to time, so reads stay cheap.
+
+Keyed tables merge by the greatest (or least) ``order`` per key; count tables
+(``pick='sum'``) hold signed count changes and merge by a sum per key. A
+number appears once however often its batch was replayed: readers take one
+folder per number, and :meth:`VersionedTable.read` can return the table as
+of an earlier number, so a replayed batch sees exactly the state its first
+attempt saw.
 """
 
 from __future__ import annotations
@@ -20,6 +27,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.versions import earliest_per_key, latest_per_key
@@ -42,7 +50,8 @@ class VersionedTable:
         self.schema = schema
         self.keys = list(keys) if keys else None
         self.order = list(order)
-        self.pick = latest_per_key if pick == "latest" else earliest_per_key
+        self.mode = pick
+        self.pick = earliest_per_key if pick == "earliest" else latest_per_key
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -68,29 +77,57 @@ class VersionedTable:
         """Complete full snapshots as ``(number, path)``, oldest first."""
         return self._complete("v")
 
-    def deltas(self) -> list[tuple[int, str]]:
-        """Complete deltas newer than the newest snapshot, oldest first."""
-        base = self.latest()
-        after = base[0] if base else -1
-        return [d for d in self._complete("d") if d[0] > after]
-
     def latest(self) -> tuple[int, str] | None:
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def _paths(self, as_of: int | None = None) -> list[str]:
+        """Folders of the table as of ``as_of``: the newest snapshot and one folder per later delta."""
+        versions = [v for v in self.versions() if as_of is None or v[0] <= as_of]
+        base = versions[-1] if versions else None
+        after = base[0] if base else -1
+        deltas: dict[int, str] = {}
+        for number, path in self._complete("d"):
+            if number > after and (as_of is None or number <= as_of):
+                deltas[number] = path
+        return ([base[1]] if base else []) + [deltas[n] for n in sorted(deltas)]
+
+    def deltas(self) -> list[str]:
+        """Complete deltas newer than the newest snapshot, one per number, oldest first."""
+        paths = self._paths()
+        return paths[1:] if self.latest() else paths
+
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read(self) -> DataFrame:
-        """The current table: the newest snapshot merged with the deltas written after it."""
-        base = self.latest()
-        paths = ([base[1]] if base else []) + [p for _, p in self.deltas()]
-        rows = self._read_paths(paths)
-        if self.keys is None or len(paths) <= 1:
+    def _merge(self, rows: DataFrame, parts: int) -> DataFrame:
+        columns = [f.name for f in self.schema.fields]
+        if self.keys is None:
+            return rows
+        if self.mode == "sum":
+            value = [c for c in columns if c not in self.keys][0]
+            return (rows.groupBy(*self.keys).agg(F.sum(value).alias(value))
+                    .where(F.col(value) != 0).select(*columns))
+        if parts <= 1:
             return rows
-        return self.pick(rows, self.keys, self.order, [f.name for f in self.schema.fields])
+        return self.pick(rows, self.keys, self.order, columns)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table (as of delta/snapshot number ``as_of``): snapshot and later deltas, merged."""
+        paths = self._paths(as_of)
+        return self._merge(self._read_paths(paths), len(paths))
+
+    def read_keys(self, keys: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows of the given keys only, as of ``as_of``.
+
+        The key filter (a semi-join) runs on the stored rows before they are
+        merged, so only the rows of those keys take part in the merge.
+        """
+        paths = self._paths(as_of)
+        rows = self._read_paths(paths).join(keys, self.keys, "left_semi")
+        return self._merge(rows, max(len(paths), 2))
 
     def _write(self, df: DataFrame, prefix: str, number: int) -> str:
         path = f"{self.root}/{prefix}{number:012d}-{uuid.uuid4().hex[:12]}"
@@ -106,5 +143,5 @@ class VersionedTable:
         return self._write(df, "d", number)
 
     def compact(self, version: int) -> str:
-        """Fold the snapshot and its deltas into a new snapshot ``version``."""
-        return self.write(self.read(), version)
+        """Fold the snapshot and its deltas up to ``version`` into a new snapshot ``version``."""
+        return self.write(self.read(as_of=version), version)

@@ -10,7 +10,8 @@ and the deltas are compacted into a snapshot every few batches (see
 :mod:`blotter.sources.versioned`); because the merge is idempotent, a batch
 replayed after a stop mid-write changes nothing further. Result tables that
 depend on the current records (category counts, band counts, outcome counts)
-are recomputed from the merged table in the same batch.
+are kept by differences: each batch counts the old and new versions of the
+records it touches and adds the difference, so its work follows the batch.
 """
 
 from __future__ import annotations
@@ -69,14 +70,24 @@ def feed_stream(
     return reader.parquet(source_dir)
 
 
+def count_changes(new: DataFrame, old: DataFrame, count: str = "n") -> DataFrame:
+    """Per key, counts of ``new`` minus counts of ``old``; keys whose count did not change are dropped."""
+    keys = [c for c in new.columns if c != count]
+    signed = new.unionByName(old.withColumn(count, -F.col(count)))
+    return signed.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)
+
+
 class UpsertSink:
     """``foreachBatch`` function merging each micro-batch into a keyed table.
 
-    The batch's own winners per key are written as a delta of ``table``
-    (work and output proportional to the batch); every ``compact_every``
-    batches the deltas are folded into a new snapshot. ``derived`` maps a
-    name to a result table and a function of the merged table; each derived
-    result is rewritten from the merged table in the same batch.
+    The batch's own winners per key are written as a delta of ``table``;
+    every ``compact_every`` batches the deltas are folded into a snapshot.
+    ``derived`` maps a name to a count table and a counting function of
+    current rows. Count tables are kept by differences: the previous rows of
+    the keys the batch touches are looked up (as of the previous batch, so a
+    replay sees the same state), both they and their new versions are
+    counted, and the difference is written as a delta of the count table.
+    Work per batch follows the batch, not the table.
     """
 
     def __init__(
@@ -94,17 +105,22 @@ class UpsertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
-        winners = self.table.pick(rows.select(*self.columns), self.table.keys, self.table.order, self.columns)
-        self.table.write_delta(winners, batch_id)
+        table = self.table
+        winners = table.pick(rows.select(*self.columns), table.keys, table.order, self.columns).persist()
+        try:
+            if self.derived:
+                old = table.read_keys(winners.select(*table.keys), as_of=batch_id - 1).persist()
+                new = table.pick(old.unionByName(winners), table.keys, table.order, self.columns)
+                for counts, fn in self.derived.values():
+                    counts.write_delta(count_changes(fn(new), fn(old)), batch_id)
+                old.unpersist()
+            table.write_delta(winners, batch_id)
+        finally:
+            winners.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.table.compact(batch_id)
-        if self.derived:
-            current = self.table.read().persist()
-            try:
-                for table, fn in self.derived.values():
-                    table.write(fn(current), batch_id)
-            finally:
-                current.unpersist()
+            table.compact(batch_id)
+            for counts, _ in self.derived.values():
+                counts.compact(batch_id)
 
 
 def _start(stream: DataFrame, sink: Callable, checkpoint: str, available_now: bool,
@@ -143,9 +159,12 @@ class FeedTables:
         self.base = base
         self.current = VersionedTable(spark, f"{base}/current_records", FEED_RECORD_SCHEMA,
                                       ["incident_id"], FEED_VERSION_ORDER)
-        self.category_counts = VersionedTable(spark, f"{base}/category_counts", CATEGORY_COUNT_SCHEMA)
-        self.band_counts = VersionedTable(spark, f"{base}/time_band_counts", BAND_COUNT_SCHEMA)
-        self.outcome_counts = VersionedTable(spark, f"{base}/outcomes_by_location", OUTCOME_COUNT_SCHEMA)
+        self.category_counts = VersionedTable(spark, f"{base}/category_counts", CATEGORY_COUNT_SCHEMA,
+                                              ["category"], pick="sum")
+        self.band_counts = VersionedTable(spark, f"{base}/time_band_counts", BAND_COUNT_SCHEMA,
+                                          ["band_start", "band"], pick="sum")
+        self.outcome_counts = VersionedTable(spark, f"{base}/outcomes_by_location", OUTCOME_COUNT_SCHEMA,
+                                             ["solved", "lat", "lon"], pick="sum")
         self.deliveries = VersionedTable(spark, f"{base}/first_deliveries", DELIVERY_SCHEMA,
                                          ["id", "updated_on"], ["received_at", "msg_id"], pick="earliest")
         self.windowed = VersionedTable(spark, f"{base}/windowed_counts", WINDOWED_SCHEMA, ["day", "category"], ["n"])
