@@ -104,3 +104,23 @@ def test_upsert_twice_changes_nothing(spark, data_dir):
     once = upsert_feed_into_incidents(jobs.current_incidents(spark, f"{data_dir}/odd"), feed)
     twice = upsert_feed_into_incidents(once.drop("source"), feed)
     assert as_bag(rows_of(once.drop("source"))) == as_bag(rows_of(twice.drop("source")))
+
+
+def test_replayed_batch_does_not_double_count(spark, data_dir, scratch_dir):
+    from blotter.streaming.feed import UpsertSink
+
+    feed = read_table(spark, f"{data_dir}/odd", "report_feed")
+    parts = feed.randomSplit([0.5, 0.5], seed=3)
+    tables = FeedTables(spark, f"{scratch_dir}/work")
+    derived = {"category_counts": (tables.category_counts, an.category_ranking),
+               "outcomes": (tables.outcome_counts, an.outcomes_by_location)}
+    from blotter.operators.feed import canonical_feed
+
+    sink = UpsertSink(tables.current, prepare=canonical_feed, derived=derived)
+    sink(parts[0], 0)
+    sink(parts[1], 1)
+    sink(parts[1], 1)  # the same batch again, as after a stop before its commit
+    want = feed_current_records(feed)
+    assert as_bag(rows_of(tables.current.read())) == as_bag(rows_of(want))
+    assert as_bag(rows_of(tables.category_counts.read())) == as_bag(rows_of(an.category_ranking(want)))
+    assert as_bag(rows_of(tables.outcome_counts.read())) == as_bag(rows_of(an.outcomes_by_location(want)))
