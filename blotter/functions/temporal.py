@@ -41,11 +41,6 @@ def band_label(hour: Column | str) -> Column:
     ).otherwise(F.lit("ERROR"))
 
 
-def band_label_from_start(start: Column | str) -> Column:
-    """Label of the four-hour band that begins at ``start``."""
-    return band_label(_col(start))
-
-
 def month_of(ts: Column | str) -> Column:
     return F.month(_col(ts)).cast("int")
 

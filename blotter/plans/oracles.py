@@ -638,6 +638,48 @@ ORDER BY years DESC, n DESC, lat, lon
 """)
 
 
+def _sweep(ks=range(2, 16), rounds: int = 20) -> str:
+    """The repeatable fit for every k, each unrolled like :func:`_zone_fit_ctes`, and its cost in degrees."""
+    ctes = [
+        f"cur AS MATERIALIZED ({CURRENT_INCIDENTS})",
+        "pts AS MATERIALIZED (SELECT CAST(round(lat * 1e6) AS BIGINT) AS x, CAST(round(lon * 1e6) AS BIGINT) AS y, "
+        "count(*) AS w FROM cur WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2)",
+        "ranked AS MATERIALIZED (SELECT x, y, CAST(row_number() OVER (ORDER BY md5(CAST(x AS VARCHAR) || ',' || "
+        "CAST(y AS VARCHAR)), x, y) - 1 AS INTEGER) AS zone_id FROM pts)",
+    ]
+    finals = []
+    for k in ks:
+        ctes.append(f"k{k}c0 AS MATERIALIZED (SELECT zone_id, CAST(x AS DOUBLE) AS cx, CAST(y AS DOUBLE) AS cy "
+                    f"FROM ranked WHERE zone_id < {k})")
+        for r in range(1, rounds + 1):
+            ctes.append(
+                f"k{k}a{r} AS MATERIALIZED (SELECT p.x, p.y, p.w, c.zone_id FROM pts p, k{k}c{r - 1} c "
+                "QUALIFY row_number() OVER (PARTITION BY p.x, p.y "
+                "ORDER BY (p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy), c.zone_id) = 1)"
+            )
+            ctes.append(
+                f"k{k}c{r} AS MATERIALIZED (SELECT c.zone_id, "
+                "coalesce(CAST(s.sx AS DOUBLE) / CAST(s.sw AS DOUBLE), c.cx) AS cx, "
+                "coalesce(CAST(s.sy AS DOUBLE) / CAST(s.sw AS DOUBLE), c.cy) AS cy "
+                f"FROM k{k}c{r - 1} c LEFT JOIN (SELECT zone_id, sum(w) AS sw, sum(x * w) AS sx, sum(y * w) AS sy "
+                f"FROM k{k}a{r} GROUP BY zone_id) s USING (zone_id))"
+            )
+        final = f"k{k}c{rounds}"
+        finals.append(
+            f"SELECT {k} AS k, (SELECT CAST(count(*) AS INTEGER) FROM {final}) AS zones, "
+            "(SELECT coalesce(sum((l.lat - c.cx / 1e6) * (l.lat - c.cx / 1e6) "
+            "+ (l.lon - c.cy / 1e6) * (l.lon - c.cy / 1e6)), 0.0) "
+            "FROM (SELECT cur.lat, cur.lon, CAST(round(cur.lat * 1e6) AS BIGINT) AS x, "
+            "CAST(round(cur.lon * 1e6) AS BIGINT) AS y FROM cur WHERE cur.lat IS NOT NULL) l, "
+            f"LATERAL (SELECT cx, cy FROM {final} c ORDER BY (l.x - c.cx) * (l.x - c.cx) "
+            "+ (l.y - c.cy) * (l.y - c.cy), c.zone_id LIMIT 1) c) AS cost"
+        )
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(finals)
+
+
+ZONE_FIT_K_SWEEP = _sweep()
+
+
 ORACLE_SQL: dict[str, str] = {
     "parse_report_snapshot": PARSED_SNAPSHOT,
     "current_incidents": CURRENT_INCIDENTS,
@@ -710,4 +752,5 @@ ORACLE_SQL: dict[str, str] = {
     "read_result": READ_RESULT,
     "marker_document": MARKER_DOCUMENT,
     "repeat_locations": REPEAT_LOCATIONS,
+    "zone_fit_k_sweep": ZONE_FIT_K_SWEEP,
 }

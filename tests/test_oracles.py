@@ -8,7 +8,7 @@ from tests.helpers import as_bag, duck, rows_of
 
 ORDERED = {"category_ranking", "time_band_counts", "top_months", "hourly_counts", "monthly_counts",
            "daily_counts", "solved_share_by_category", "solved_share_by_time_band", "location_hotspots",
-           "bottom_k", "sort_by_count", "top_k", "late_arrivals_by_day", "densest_zones", "sparsest_zones", "repeat_locations"}
+           "bottom_k", "sort_by_count", "top_k", "late_arrivals_by_day", "densest_zones", "sparsest_zones", "repeat_locations", "zone_fit_k_sweep"}
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
