@@ -293,3 +293,29 @@ def repeat_locations(current: DataFrame, min_years: int = 3) -> DataFrame:
     return spots.where(F.col("years") >= min_years).orderBy(
         F.col("years").desc(), F.col("n").desc(), F.col("lat").asc(), F.col("lon").asc()
     )
+
+
+def zone_monthly_trend(current: DataFrame, model) -> DataFrame:
+    """Incidents per zone and calendar month, with the change from the previous calendar month.
+
+    ``change`` is n minus the zone's count in the month before (0 when that
+    month had none), and NULL for the zone's first month with incidents.
+    Months without incidents are absent. The window runs on the (zone,
+    month) counts, k zones times the number of months, never on raw rows.
+    """
+    from pyspark.sql import Window
+
+    rows = with_zone(current.where(F.col("occurred_at").isNotNull()), model).select(
+        "zone_id", tf.year_of("occurred_at").alias("year"), tf.month_of("occurred_at").alias("month")
+    )
+    counts = count_by(rows, ["zone_id", "year", "month"]).withColumn(
+        "_ym", F.col("year") * F.lit(12) + F.col("month") - F.lit(1)
+    )
+    w = Window.partitionBy("zone_id").orderBy("_ym")
+    prev_ym, prev_n = F.lag("_ym").over(w), F.lag("n").over(w)
+    change = (
+        F.when(prev_ym.isNull(), F.lit(None).cast("bigint"))
+        .when(prev_ym == F.col("_ym") - F.lit(1), F.col("n") - prev_n)
+        .otherwise(F.col("n"))
+    )
+    return counts.select("zone_id", "year", "month", "n", change.alias("change"))

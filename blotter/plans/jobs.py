@@ -338,6 +338,11 @@ def zone_counts_by_time_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.zone_counts_by_time_band(timed, model)
 
 
+def zone_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current, _, model = _fit(spark, tables_dir)
+    return an.zone_monthly_trend(current, model)
+
+
 def outcomes_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     current, _, model = _fit(spark, tables_dir)
     return an.outcomes_by_zone(current, model)

@@ -638,6 +638,17 @@ ORDER BY years DESC, n DESC, lat, lon
 """)
 
 
+ZONE_MONTHLY_TREND = _ZONES + """
+, m AS (SELECT zone_id, CAST(year(occurred_at) AS INTEGER) AS year, CAST(month(occurred_at) AS INTEGER) AS month,
+               count(*) AS n FROM located WHERE occurred_at IS NOT NULL GROUP BY 1, 2, 3)
+SELECT CAST(a.zone_id AS INTEGER) AS zone_id, a.year, a.month, a.n,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM m f WHERE f.zone_id = a.zone_id
+                             AND f.year * 12 + f.month < a.year * 12 + a.month) THEN NULL
+            ELSE a.n - coalesce(p.n, 0) END AS change
+FROM m a LEFT JOIN m p ON p.zone_id = a.zone_id AND p.year * 12 + p.month = a.year * 12 + a.month - 1
+"""
+
+
 def _sweep(ks=range(2, 16), rounds: int = 20) -> str:
     """The repeatable fit for every k, each unrolled like :func:`_zone_fit_ctes`, and its cost in degrees."""
     ctes = [
@@ -753,4 +764,5 @@ ORACLE_SQL: dict[str, str] = {
     "marker_document": MARKER_DOCUMENT,
     "repeat_locations": REPEAT_LOCATIONS,
     "zone_fit_k_sweep": ZONE_FIT_K_SWEEP,
+    "zone_monthly_trend": ZONE_MONTHLY_TREND,
 }
