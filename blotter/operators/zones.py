@@ -9,15 +9,17 @@ The repeatable fit is Lloyd's algorithm written as DataFrame aggregations:
   text ``'x,y'``, so the start never depends on partitioning or row order;
 * a round assigns every point to its nearest centre (ties to the lower zone
   id) and moves each centre to the weighted mean of its points. The sums are
-  exact decimals, divided as doubles, so the result is the same on any
-  cluster layout. A zone without points keeps its centre;
+  exact integers (64-bit when the totals provably fit, decimal otherwise),
+  divided as doubles, so the result is the same on any cluster layout. A
+  zone without points keeps its centre;
 * it stops when no centre moves, or after ``max_rounds`` rounds.
 
-The distinct points are checkpointed to the shared folder before the
-rounds, which cuts their lineage. Each round is one scan of the cached points; the k centres travel inside the
-query as literals (k is a small, fixed bound), so nothing is joined or
-broadcast and only k rows per round reach the driver. Several fits (a sweep
-over k) share every scan.
+The distinct points are spread over the cluster and checkpointed to the
+shared folder before the rounds, which cuts their lineage. Each round is one
+scan of the cached points; the k centres travel inside the query as literals
+(k is a small, fixed bound), so nothing is joined or broadcast and only k
+rows per round reach the driver. Several fits (a sweep over k) share every
+scan.
 
 :func:`unseeded_zone_fit` is the library k-means of Spark ML for comparison.
 """
