@@ -29,6 +29,15 @@ from blotter.sources import export as ex
 from blotter.sources.results import all_result_lines, read_result, write_result
 from blotter.sources.snapshot import parse_report_snapshot as _parse
 from blotter.sources.tables import read_table
+from blotter.streaming.feed import (
+    FeedTables,
+    save_centres,
+    start_feed_dedup,
+    start_feed_upsert,
+    start_windowed_counts,
+    start_zone_assignment,
+    windowed_counts_table,
+)
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,61 +472,45 @@ def _run(query) -> None:
 
 
 def _feed_upsert(spark: SparkSession, tables_dir: str, job: str) -> str:
-    from blotter.streaming.feed import start_feed_upsert
-
     work = run_dir(spark, job)
     _run(start_feed_upsert(spark, tables_dir, work, glob=FEED_FILE))
     return work
 
 
 def streaming_current_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import FeedTables
-
     work = _feed_upsert(spark, tables_dir, "streaming_current_incidents")
     return FeedTables(spark, work).current.read()
 
 
 def streaming_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import FeedTables
-
     work = _feed_upsert(spark, tables_dir, "streaming_category_counts")
     counts = FeedTables(spark, work).category_counts.read()
     return counts.orderBy(F.col("n").desc(), F.col("category").asc())
 
 
 def streaming_time_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import FeedTables
-
     work = _feed_upsert(spark, tables_dir, "streaming_time_band_counts")
     return FeedTables(spark, work).band_counts.read().orderBy("band_start")
 
 
 def streaming_outcomes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import FeedTables
-
     work = _feed_upsert(spark, tables_dir, "streaming_outcomes_by_location")
     return FeedTables(spark, work).outcome_counts.read()
 
 
 def streaming_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import FeedTables, start_feed_dedup
-
     work = run_dir(spark, "streaming_feed_dedup")
     _run(start_feed_dedup(spark, tables_dir, work, glob=FEED_FILE))
     return FeedTables(spark, work).deliveries.read()
 
 
 def streaming_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import start_windowed_counts, windowed_counts_table
-
     work = run_dir(spark, "streaming_windowed_counts")
     _run(start_windowed_counts(spark, tables_dir, work, glob=FEED_FILE))
     return windowed_counts_table(spark, work).orderBy("day", "category")
 
 
 def streaming_zone_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from blotter.streaming.feed import save_centres, start_zone_assignment
-
     work = run_dir(spark, "streaming_zone_assignment")
     _, _, model = _fit(spark, tables_dir)
     save_centres(model, f"{work}/centres")
