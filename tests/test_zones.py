@@ -113,3 +113,20 @@ def test_unseeded_fit_properties(spark, odd):
     assert len({r["cost"] for r in out}) == 1
     for r in out:
         assert box[0] <= r["center_lat"] <= box[1] and box[2] <= r["center_lon"] <= box[3]
+
+
+def test_sampled_fit_sizes_all_incidents(spark, odd):
+    current = jobs.current_incidents(spark, odd)
+    _, out = zn.sampled_zone_fit(current, fraction=0.3, seed=5)
+    rows = out.collect()
+    located = current.where(F.col("lat").isNotNull()).count()
+    box = current.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
+    assert 0 < len(rows) <= 9 and sum(r["n"] for r in rows) == located
+    # The fit works in rounded micro-degrees, so a centre may sit up to half a
+    # micro-degree outside the box of the raw coordinates.
+    eps = 0.5e-6
+    assert all(box[0] - eps <= r["center_lat"] <= box[1] + eps and box[2] - eps <= r["center_lon"] <= box[3] + eps
+               for r in rows)
+    assert 0 < rows[0]["sample_points"] < located
+    _, again = zn.sampled_zone_fit(current, fraction=0.3, seed=5)
+    assert sorted(again.collect()) == sorted(rows)
