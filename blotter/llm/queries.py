@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, packing
+from blotter.llm import bpe, licenses, neighbours, packing, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,29 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), _vocabulary(tokenizer_dir))
+
+
+#: Host, path and verdict of the address rules.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by the rules for its address."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named in every document."""
+    return licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"))
