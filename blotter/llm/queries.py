@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, licenses, neighbours, packing, url_rules
+from blotter.llm import bpe, licenses, neighbours, packing, quality, url_rules
+from blotter.llm import near_duplicates as duplicates
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,13 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest others of every fiftieth vector."""
     return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"))
+
+
+def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to train on."""
+    return quality.grade_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return duplicates.near_duplicates(_table(spark, tables_dir, "documents"), width=4)
