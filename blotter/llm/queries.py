@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, licenses, neighbours, packing, quality, url_rules
+from blotter.llm import bpe, fingerprints, licenses, neighbours, packing, quality, url_rules
 from blotter.llm import near_duplicates as duplicates
 
 
@@ -62,3 +62,8 @@ def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return duplicates.near_duplicates(_table(spark, tables_dir, "documents"), width=4)
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprints.fingerprint_documents(_table(spark, tables_dir, "documents"))
