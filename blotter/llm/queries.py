@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, fingerprints, licenses, neighbours, packing, quality, url_rules
+from blotter.llm import bpe, fingerprints, licenses, neighbours, packing, quality, repeats, url_rules
 from blotter.llm import near_duplicates as duplicates
 
 
@@ -67,3 +67,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return fingerprints.fingerprint_documents(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that also start earlier."""
+    return repeats.repeat_digests(_table(spark, tables_dir, "documents"))
