@@ -21,8 +21,9 @@ from blotter.llm import text as tx
 from blotter.llm.components import connected_components
 from blotter.llm.storage import stored
 
-#: Bands and bins in a band: two texts of similarity 0.8 share no band once in 300,000 pairs.
-BANDS, BAND_BINS = 32, 5
+#: Bands, and bins in a band. Of pairs of similarity 0.8, about one in a million shares fewer than SHARED_BANDS;
+#: of pairs of similarity 0.3, one in four thousand shares as many.
+BANDS, BAND_BINS, SHARED_BANDS = 48, 5, 3
 
 
 def distinct_shingles(data: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,10 +135,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Members outside the largest group of their bucket have met its centre only: compare them with all others there.
     placed = shared.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "centre", "member", "n_shingles", F.coalesce("component", "member").alias("group"))
     sizes = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    apart = placed.join(sizes.select("bucket", "main"), "bucket")
-    odd = apart.where("group != main and member != centre").select("bucket", F.col("member").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"))
-    near_size = (100 * F.least("x_size", "n_shingles") >= percent * F.greatest("x_size", "n_shingles"))
-    rest = odd.join(apart.where("member != centre"), "bucket").where((F.col("group") != F.col("x_group")) & near_size)
+    apart = placed.join(sizes.select("bucket", "main"), "bucket").where("member != centre")
+    apart = apart.join(kinds.groupBy(F.col("a").alias("member")).agg(F.max("bands").alias("bands")), "member")
+    odd = apart.where("group != main").select("bucket", F.col("member").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"), F.col("bands").alias("x_bands"))
+    near_size = 100 * F.least("x_size", "n_shingles") >= percent * F.greatest("x_size", "n_shingles")
+    near_bands = F.size(F.array_intersect("bands", "x_bands")) >= SHARED_BANDS
+    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & near_bands)
     rest = stored(rest.select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b")).distinct(), "near-rest")
     if not rest.isEmpty():
         more = stored(_confirmed(rest, texts, width, percent), "near-links")
@@ -146,3 +149,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     found = signed.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component_id", F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row for each group of near duplicates (see ``near_duplicates``), and all rows without an id."""
+    kept = near_duplicates(docs, width, percent).where("kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
