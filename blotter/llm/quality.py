@@ -161,3 +161,9 @@ def grade_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_00
         "doc_id", (F.col("tails")[0] + F.col("tails")[1]).alias("expected_grade"),
         F.col("tails")[0].alias("not_toxic"), F.col("tails")[1].alias("good"), (F.col("tails")[1] >= 0.5).alias("kept"),
     )
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> DataFrame:
+    """Rows of ``docs`` whose text ``grade_documents`` would keep, with all their columns."""
+    model = fit_quality(rated_texts(docs, labels, sample_rows))
+    return docs if model is None else docs.where(tail_probabilities(model)("text")[1] >= 0.5)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, fingerprints, licenses, neighbours, packing, quality, repeats, url_rules
+from blotter.llm import bpe, fingerprints, language_model, licenses, neighbours, packing, quality, repeats, url_rules
 from blotter.llm import near_duplicates as duplicates
 
 
@@ -72,3 +72,8 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that also start earlier."""
     return repeats.repeat_digests(_table(spark, tables_dir, "documents"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a model learned from nine tenths of the documents finds each of them."""
+    return language_model.score_documents(_table(spark, tables_dir, "documents"))
