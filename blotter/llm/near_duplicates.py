@@ -21,9 +21,10 @@ from blotter.llm import text as tx
 from blotter.llm.components import connected_components
 from blotter.llm.storage import stored
 
-#: Bands, and bins in a band. Of pairs of similarity 0.8, about one in a million shares fewer than SHARED_BANDS;
-#: of pairs of similarity 0.3, one in four thousand shares as many.
-BANDS, BAND_BINS, SHARED_BANDS = 48, 5, 3
+#: Bands, and bins in a band: of pairs of similarity 0.8, one in a hundred million shares no band.
+BANDS, BAND_BINS = 48, 5
+#: Numbers that hold four bits of every bin, 16 bins each.
+SKETCH_LONGS = BANDS * BAND_BINS // 16
 
 
 def distinct_shingles(data: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +63,29 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
     return keys
 
 
+def bin_sketch(minima: np.ndarray) -> np.ndarray:
+    """Four bits of every bin. Where two texts' bins differ, two of the four do on average."""
+    bits = (minima & np.uint64(15)).reshape(len(minima), SKETCH_LONGS, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+    return np.bitwise_or.reduce(bits, axis=2)
+
+
+def most_different_bits(percent: int) -> float:
+    """Differing bits of sketches that all but one in a million pairs of this similarity stay below."""
+    bins, share = BANDS * BAND_BINS, percent / 100
+    return 2 * bins * (1 - share) + 5 * (bins * (1 - share) + 4 * bins * share * (1 - share)) ** 0.5
+
+
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``low`` and ``high`` (equal for equal sets) and ``bands``."""
+    """Per row: ``doc_id``, ``n_shingles``, ``low`` and ``high`` (equal for equal sets) and ``bands`` and ``sketch``."""
+
+    def lists(parts: list[np.ndarray]) -> pa.ListArray:
+        rows = np.concatenate(parts)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.view(np.int64).ravel()))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, low, high, bands = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros((0, BANDS), np.uint64)]
+            sizes, low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            bands, sketches = [np.zeros((0, BANDS), np.uint64)], [np.zeros((0, SKETCH_LONGS), np.uint64)]
             for begin, end, data, at in tx.slices(batch.column(1)):
                 hashes, rows = distinct_shingles(data, at, width)
                 n = end - begin
@@ -77,12 +95,12 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
                     total = np.r_[np.uint64(0), np.cumsum(tx.mix(hashes + np.uint64(salt)))]
                     sums.append(total[edges[1:]] - total[edges[:-1]])
                 sizes.append(size)
-                bands.append(band_keys(densified_minima(hashes, rows, n, BANDS * BAND_BINS)))
-            keys = np.concatenate(bands)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), *(pa.array(np.concatenate(x).view(np.int64)) for x in (low, high)), lists], ["doc_id", "n_shingles", "low", "high", "bands"])
+                minima = densified_minima(hashes, rows, n, BANDS * BAND_BINS)
+                bands.append(band_keys(minima))
+                sketches.append(bin_sketch(minima))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), *(pa.array(np.concatenate(x).view(np.int64)) for x in (low, high)), lists(bands), lists(sketches)], ["doc_id", "n_shingles", "low", "high", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, low long, high long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, low long, high long, bands array<long>, sketch array<long>")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -120,7 +138,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     signed = stored(_signatures(docs, width), "near-signatures")
     usable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    kinds = stored(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands")), "near-kinds")
+    kinds = stored(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near-kinds")
     copies = usable.join(kinds.select("n_shingles", "low", "high", "a"), ["n_shingles", "low", "high"]).select("a", F.col("doc_id").alias("b")).where("a != b")
 
     members = kinds.select(F.explode("bands").alias("bucket"), F.col("a").alias("member"), "n_shingles")
@@ -132,15 +150,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = stored(_confirmed(stars, texts, width, percent).union(copies), "near-links")
     groups = stored(connected_components(links), "near-groups")
 
-    # Members outside the largest group of their bucket have met its centre only: compare them with all others there.
+    # Members outside the largest group of their bucket have met its centre only: compare them with all others
+    # there whose sketches allow the similarity.
     placed = shared.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "centre", "member", "n_shingles", F.coalesce("component", "member").alias("group"))
     sizes = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
     apart = placed.join(sizes.select("bucket", "main"), "bucket").where("member != centre")
-    apart = apart.join(kinds.groupBy(F.col("a").alias("member")).agg(F.max("bands").alias("bands")), "member")
-    odd = apart.where("group != main").select("bucket", F.col("member").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"), F.col("bands").alias("x_bands"))
+    apart = apart.join(kinds.groupBy(F.col("a").alias("member")).agg(F.max("sketch").alias("sketch")), "member")
+    odd = apart.where("group != main").select("bucket", F.col("member").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"), F.col("sketch").alias("x_sketch"))
     near_size = 100 * F.least("x_size", "n_shingles") >= percent * F.greatest("x_size", "n_shingles")
-    near_bands = F.size(F.array_intersect("bands", "x_bands")) >= SHARED_BANDS
-    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & near_bands)
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("x_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & (differing <= most_different_bits(percent)))
     rest = stored(rest.select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b")).distinct(), "near-rest")
     if not rest.isEmpty():
         more = stored(_confirmed(rest, texts, width, percent), "near-links")
