@@ -23,7 +23,7 @@ from blotter.llm import text as tx
 from blotter.llm.storage import stored
 
 #: Text in a block, in bytes; one fold in FOLDS is held out, and fold HELD teaches the weights.
-BLOCK_BYTES, FOLDS, HELD = 12 << 20, 10, 1
+BLOCK_BYTES, FOLDS, HELD = 6 << 20, 10, 1
 _START, _END = np.uint64(0x5354415254), np.uint64(0x454E44)
 _NO_ID = -(1 << 63)
 _PACKED = "block long, ids binary, folds binary, sizes binary, texts binary"
