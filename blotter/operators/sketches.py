@@ -14,6 +14,8 @@ huge group never needs more than the sketch's fixed memory.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,6 @@ def approx_heavy_hitters(
     df: DataFrame,
     col: str,
     min_share: float = 0.01,
-    k: int = 1000,
     max_items_tracked: int = 10000,
 ) -> DataFrame:
     """Values holding at least ``min_share`` of the rows (``col, n_est``), in one pass.
@@ -60,7 +61,9 @@ def approx_heavy_hitters(
     sketch error (about ``3.5 / max_items_tracked`` of the rows) stays under a
     quarter of the share.
     """
-    est = approx_counts(df, col, col, k, max_items_tracked)
+    # No more than 2 / min_share values can reach half the share.
+    tracked = max(max_items_tracked, math.ceil(16 / min_share))
+    est = approx_counts(df, col, col, math.ceil(2 / min_share), tracked)
     cut = F.col("_total").cast("double") * F.lit(0.75 * min_share)
     return est.where(F.col("n_est") >= cut).select(col, "n_est").orderBy(
         F.col("n_est").desc(), F.col(col).asc()

@@ -31,6 +31,7 @@ from blotter.sources.snapshot import parse_report_snapshot as _parse
 from blotter.sources.tables import read_table
 from blotter.streaming.feed import (
     FeedTables,
+    feed_table_source,
     save_centres,
     start_feed_dedup,
     start_feed_upsert,
@@ -454,15 +455,14 @@ def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = _upsert(_current(spark, tables_dir), _feed(spark, tables_dir))
     model = zn.fit_zones(zn.point_features(merged))
-    zones = model.zones(spark)
-    zones.write.parquet(f"{run_dir(spark, 'refresh_zone_fit')}/centres")
-    return zones
+    save_centres(model, f"{run_dir(spark, 'refresh_zone_fit')}/centres")
+    return model.zones(spark)
 
 
 
 # Streams over the feed -----------------------------------------------------
 
-FEED_FILE = "report_feed.parquet"
+FEED_TABLE = "report_feed.parquet"
 
 
 def _run(query) -> None:
@@ -473,7 +473,7 @@ def _run(query) -> None:
 
 def _feed_upsert(spark: SparkSession, tables_dir: str, job: str) -> str:
     work = run_dir(spark, job)
-    _run(start_feed_upsert(spark, tables_dir, work, glob=FEED_FILE))
+    _run(start_feed_upsert(spark, work_dir=work, **feed_table_source(spark, f"{tables_dir}/{FEED_TABLE}")))
     return work
 
 
@@ -500,13 +500,13 @@ def streaming_outcomes_by_location(spark: SparkSession, tables_dir: str) -> Data
 
 def streaming_feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "streaming_feed_dedup")
-    _run(start_feed_dedup(spark, tables_dir, work, glob=FEED_FILE))
+    _run(start_feed_dedup(spark, work_dir=work, **feed_table_source(spark, f"{tables_dir}/{FEED_TABLE}")))
     return FeedTables(spark, work).deliveries.read()
 
 
 def streaming_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "streaming_windowed_counts")
-    _run(start_windowed_counts(spark, tables_dir, work, glob=FEED_FILE))
+    _run(start_windowed_counts(spark, work_dir=work, **feed_table_source(spark, f"{tables_dir}/{FEED_TABLE}")))
     return windowed_counts_table(spark, work).orderBy("day", "category")
 
 
@@ -514,5 +514,5 @@ def streaming_zone_assignment(spark: SparkSession, tables_dir: str) -> DataFrame
     work = run_dir(spark, "streaming_zone_assignment")
     _, _, model = _fit(spark, tables_dir)
     save_centres(model, f"{work}/centres")
-    _run(start_zone_assignment(spark, tables_dir, f"{work}/centres", work, glob=FEED_FILE))
+    _run(start_zone_assignment(spark, centres_path=f"{work}/centres", out_dir=work, **feed_table_source(spark, f"{tables_dir}/{FEED_TABLE}")))
     return spark.read.parquet(f"{work}/labels")

@@ -70,6 +70,19 @@ def feed_stream(
     return reader.parquet(source_dir)
 
 
+def feed_table_source(spark: SparkSession, table: str) -> dict[str, str | None]:
+    """Where a stream finds the files of a stored feed table: ``source_dir`` and ``glob``.
+
+    A table may be a folder of part files or a single file, which a stream can
+    only name by a filter on its folder. A table that is absent raises an error.
+    """
+    files = spark.read.schema(FEED_SCHEMA).parquet(table).inputFiles()
+    folder, _, name = table.rstrip("/").rpartition("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}"):
+        return {"source_dir": folder, "glob": name}
+    return {"source_dir": table, "glob": None}
+
+
 def count_changes(new: DataFrame, old: DataFrame, count: str = "n") -> DataFrame:
     """Per key, counts of ``new`` minus counts of ``old``; keys whose count did not change are dropped."""
     keys = [c for c in new.columns if c != count]
