@@ -45,7 +45,7 @@ class KMeansTree:
         del self.rng
 
     def _grow(self, x: np.ndarray) -> int:
-        k = min(self.branches, len(x))
+        k = min(self.branches, int(np.ceil(len(x) / self.leaf_size)))  # no more branches than full leaves
         if len(x) <= self.leaf_size or k < 2:
             self.leaves += 1
             return -self.leaves
