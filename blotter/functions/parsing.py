@@ -98,7 +98,12 @@ def both_finite(lat: Column, lon: Column) -> tuple[Column, Column]:
     return F.when(ok, lat + F.lit(0.0)), F.when(ok, lon + F.lit(0.0))
 
 
+def has_micro_degrees(lat: str, lon: str) -> Column:
+    """True for positions whose micro-degrees fit in 64 bits; a typing error may be far beyond."""
+    return (F.abs(F.col(lat)) < F.lit(9e12)) & (F.abs(F.col(lon)) < F.lit(9e12))
+
+
 def micro_degrees(deg: Column | str) -> Column:
-    """Integer micro-degrees, ``round(deg * 1e6)`` with halves away from zero."""
+    """Integer micro-degrees, ``round(deg * 1e6)`` with halves away from zero; NULL beyond 64 bits."""
     deg = F.col(deg) if isinstance(deg, str) else deg
-    return F.round(deg * F.lit(1e6)).cast("bigint")
+    return F.round(deg * F.lit(1e6)).try_cast("bigint")

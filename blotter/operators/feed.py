@@ -34,15 +34,18 @@ def feed_current_records(feed: DataFrame) -> DataFrame:
     return latest_per_key(canonical_feed(feed), ["incident_id"], FEED_VERSION_ORDER, FEED_COLUMNS)
 
 
-def upsert_feed_into_incidents(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """Merge feed messages into the current incident table by record id.
+def upsert_feed_into_incidents(incidents: DataFrame, feed: DataFrame) -> DataFrame:
+    """Merge feed messages into the incidents by record id.
+
+    ``incidents`` are canonical rows, one or several versions of each record:
+    the current version is picked from both inputs in one shuffle.
 
     The version with the greatest ``updated_at`` wins; on a tie a feed message
     beats the snapshot and the greatest ``msg_id`` beats other messages. The
     merge is a max per key, so repeated deliveries and re-applying a feed
     leave the table unchanged.
     """
-    snap = current.select(
+    snap = incidents.select(
         *CANONICAL_COLUMNS, F.lit(0).alias("_from_feed"), F.lit(None).cast("bigint").alias("msg_id"),
         F.lit("snapshot").alias("source"),
     )

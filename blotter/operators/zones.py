@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions.parsing import micro_degrees
+from blotter.functions.parsing import has_micro_degrees, micro_degrees
 from blotter.session import ensure_checkpoint_dir
 
 MICRO = 1e6
@@ -54,7 +54,7 @@ def point_features(current: DataFrame) -> DataFrame:
     ``x``/``y`` are the integer micro-degrees the fit works in.
     """
     return (
-        current.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        current.where(has_micro_degrees("lat", "lon"))
         .groupBy("lat", "lon")
         .agg(F.count(F.lit(1)).alias("weight"))
         .select("lat", "lon", micro_degrees("lat").alias("x"), micro_degrees("lon").alias("y"), "weight")
@@ -249,13 +249,12 @@ def zone_cost(model: ZoneModel, points: DataFrame) -> DataFrame:
     return zone_costs({model.k: model}, points).select("cost", "points")
 
 
-def _centre_lookup(models: dict[int, ZoneModel], key: Column, axis: int) -> Column:
-    """The centre coordinate in degrees of (fit, zone), from a literal map keyed by fit * 1000 + zone."""
+def _centre_lookup(models: dict[int, ZoneModel], fit: Column, zone: Column, axis: int) -> Column:
+    """The centre coordinate in degrees of a fit's zone, from one literal list per fit."""
     pairs = []
     for k, m in models.items():
-        for i, la, lo in m.centre_rows():
-            pairs += [F.lit(k * 1000 + i), F.lit(la if axis == 0 else lo)]
-    return F.element_at(F.create_map(*pairs), key)
+        pairs += [F.lit(k), F.array(*[F.lit(row[1 + axis]) for row in m.centre_rows()])]
+    return F.element_at(F.element_at(F.create_map(*pairs), fit), zone + 1)
 
 
 def zone_costs(models: dict[int, ZoneModel], points: DataFrame) -> DataFrame:
@@ -277,8 +276,7 @@ def zone_costs(models: dict[int, ZoneModel], points: DataFrame) -> DataFrame:
     else:
         rows = rows.withColumn("_fit", F.lit(next(iter(fits))))
     zoned = with_nearest_zone(rows, {k: m.centres for k, m in fits.items()}, x, y, fit_col="_fit")
-    key = F.col("_fit") * F.lit(1000) + F.col("zone_id")
-    clat, clon = _centre_lookup(fits, key, 0), _centre_lookup(fits, key, 1)
+    clat, clon = (_centre_lookup(fits, F.col("_fit"), F.col("zone_id"), axis) for axis in (0, 1))
     dlat, dlon = F.col("lat") - clat, F.col("lon") - clon
     sizes = {k: len(m.centres) for k, m in fits.items()}
     out = (
@@ -327,7 +325,7 @@ def _micro_xy() -> tuple[Column, Column]:
 
 def assign_zones(current: DataFrame, model: ZoneModel) -> DataFrame:
     """``incident_id, zone_id`` for every incident with a position (nearest centre, ties lower id)."""
-    located = current.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("incident_id", "lat", "lon")
+    located = current.where(has_micro_degrees("lat", "lon")).select("incident_id", "lat", "lon")
     if not model.centres:
         return located.select("incident_id", F.lit(None).cast("int").alias("zone_id")).limit(0)
     x, y = _micro_xy()
@@ -352,7 +350,7 @@ def attach_centers(sizes: DataFrame, centres: DataFrame) -> DataFrame:
 
 def points_with_zones(current: DataFrame, model: ZoneModel) -> DataFrame:
     """Every located incident with its own zone and that zone's centre: one row per incident."""
-    located = current.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("incident_id", "lat", "lon")
+    located = current.where(has_micro_degrees("lat", "lon")).select("incident_id", "lat", "lon")
     if not model.centres:
         return located.select(
             "incident_id", "lat", "lon", F.lit(None).cast("int").alias("zone_id"),
@@ -426,7 +424,7 @@ def sampled_zone_fit(
     incident. Returns the model and ``zone_id, center_lat, center_lon, n,
     cost, sample_points``.
     """
-    located = current.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    located = current.where(has_micro_degrees("lat", "lon"))
     sample_points = point_features(located.sample(fraction=fraction, seed=seed))
     model = fit_zones(sample_points, k, max_rounds)
     spark = current.sparkSession

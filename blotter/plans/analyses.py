@@ -14,20 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import temporal as tf
-from blotter.functions.parsing import micro_degrees
+from blotter.functions.parsing import has_micro_degrees, micro_degrees
 from blotter.operators.ranking import count_by, rank_within, sort_by_count, top_k
 from blotter.operators.versions import latest_per_key
 from blotter.sources.snapshot import to_canonical
 from blotter.sources.tables import CANONICAL_COLUMNS
 
-# Version order of canonical rows: the latest update wins; the remaining
-# fields only make the pick deterministic when two versions share a time.
-VERSION_ORDER = ["updated_at", "occurred_at", "category", "solved", "lat", "lon"]
 
+def current_incidents(parsed: DataFrame, fields: Sequence[str] = CANONICAL_COLUMNS[1:]) -> DataFrame:
+    """One row per ``incident_id``: its latest version (NULL ``updated_at`` ranks lowest).
 
-def current_incidents(parsed: DataFrame) -> DataFrame:
-    """One row per ``incident_id``: its latest version (NULL ``updated_at`` ranks lowest)."""
-    return latest_per_key(parsed, ["incident_id"], VERSION_ORDER, CANONICAL_COLUMNS)
+    Only ``fields`` are parsed and carried through the shuffle. They also make
+    the pick deterministic when two versions share a time.
+    """
+    return latest_per_key(parsed, ["incident_id"], ["updated_at"], ["incident_id", *fields])
 
 
 def current_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,9 +38,7 @@ def current_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     extra = [c for c in columns if c not in CANONICAL_COLUMNS]
     rows = to_canonical(reports, keep=tuple(extra))
-    order = VERSION_ORDER + extra
-    picked = latest_per_key(rows, ["incident_id"], order, ["incident_id"] + order)
-    return picked.select(*columns)
+    return latest_per_key(rows, ["incident_id"], ["updated_at"], columns)
 
 
 def _with_band(df: DataFrame) -> DataFrame:
@@ -77,12 +75,6 @@ def category_ranking(current: DataFrame) -> DataFrame:
     return sort_by_count(counts, "category")
 
 
-def bottom_categories(current: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` categories with the fewest incidents; ties to the smaller text."""
-    counts = count_by(current.where(F.col("category").isNotNull()), "category")
-    return counts.orderBy(F.col("n").asc(), F.col("category").asc()).limit(k)
-
-
 # Q2 -------------------------------------------------------------------------
 
 def time_band_counts(current: DataFrame) -> DataFrame:
@@ -141,7 +133,7 @@ def location_hotspots(current: DataFrame, k: int = 10) -> DataFrame:
 
 def grid_cell_counts(current: DataFrame, cell_micro_degrees: int = 10000) -> DataFrame:
     """Incidents per square grid cell (a hundredth of a degree by default), for heat maps."""
-    rows = current.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    rows = current.where(has_micro_degrees("lat", "lon")).select(
         F.floor(micro_degrees("lat") / F.lit(cell_micro_degrees)).cast("bigint").alias("cell_row"),
         F.floor(micro_degrees("lon") / F.lit(cell_micro_degrees)).cast("bigint").alias("cell_col"),
         "solved",
@@ -233,7 +225,7 @@ def with_month_name(parsed: DataFrame) -> DataFrame:
 
 def with_zone(current: DataFrame, model) -> DataFrame:
     """Located incidents with the ``zone_id`` of their nearest centre (micro-degree rule)."""
-    located = current.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    located = current.where(has_micro_degrees("lat", "lon"))
     x = micro_degrees("lat").cast("double")
     y = micro_degrees("lon").cast("double")
     if not model.centres:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.temporal import MONTH_NAMES
@@ -18,7 +18,8 @@ from blotter.operators.zones import (
 from blotter.plans import analyses as an
 from blotter.plans import reports as rp
 from blotter.sources import export as ex
-from blotter.sources.results import RESULT_FOLDERS, read_result, write_result
+from blotter.sources.csv_files import read_incidents_from_csv, rejected_csv_rows
+from blotter.sources.results import RESULT_FOLDERS, read_result, read_zone_ranking, write_result
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +38,19 @@ def ingest_export_files(
     cuts the lineage for later steps.
     """
     classified = ex.classify_lines(lines, layout)
+    if quarantine_path and table_path:
+        classified = classified.persist()  # both tables are written from it
     current = ex.current_from_export(ex.good_rows(classified, layout))
-    if quarantine_path:
-        ex.bad_rows(classified).write.mode(mode).parquet(quarantine_path)
-    if table_path:
-        current.write.mode(mode).parquet(table_path)
-        return lines.sparkSession.read.parquet(table_path)
-    return current
+    try:
+        if quarantine_path:
+            ex.bad_rows(classified).write.mode(mode).parquet(quarantine_path)
+        if table_path:
+            current.write.mode(mode).parquet(table_path)
+            return lines.sparkSession.read.parquet(table_path)
+        return current
+    finally:
+        if quarantine_path and table_path:
+            classified.unpersist()
 
 
 def five_analyses(current: DataFrame, k: int = 9, max_rounds: int = 20) -> tuple[dict[str, DataFrame], float]:
@@ -80,11 +87,36 @@ def incident_batch_run(
     re-parsing the text. Returns ``result, rows`` per folder written; the
     zone cost is logged.
     """
-    spark = lines.sparkSession
     base = out_dir.rstrip("/")
     current = ingest_export_files(
         lines, layout, table_path=f"{base}/_incidents", quarantine_path=f"{base}/_quarantine", mode=mode
     )
+    return _write_and_count(current, base, mode, k, max_rounds)
+
+
+def csv_batch_run(
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str,
+    mode: str = "errorifexists",
+    layout: ex.ExportLayout = ex.STANDARD_LAYOUT,
+    k: int = 9,
+    max_rounds: int = 20,
+) -> DataFrame:
+    """Read export CSV files by path, answer the five questions and write six result folders.
+
+    ``mode`` is Spark's save mode for everything written below ``out_dir``.
+    The current incidents and the rejected rows are kept beside the results,
+    as by :func:`incident_batch_run`, and so is the returned summary.
+    """
+    base = out_dir.rstrip("/")
+    rejected_csv_rows(spark, csv_path, layout).write.mode(mode).parquet(f"{base}/_quarantine")
+    an.current_incidents(read_incidents_from_csv(spark, csv_path, layout)).write.mode(mode).parquet(f"{base}/_incidents")
+    return _write_and_count(spark.read.parquet(f"{base}/_incidents"), base, mode, k, max_rounds)
+
+
+def _write_and_count(current: DataFrame, base: str, mode: str, k: int, max_rounds: int) -> DataFrame:
+    spark = current.sparkSession
     results, cost = five_analyses(current, k, max_rounds)
     log.info("zone cost (square degrees): %s", cost)
     paths = write_result(results, base, mode)
@@ -134,12 +166,8 @@ def report_generation_run(
         locations = rp.location_markers(outcomes, cap)
 
         def zone_part(folder):
-            # Zone folders hold their centres in ranking order in one small file;
-            # the row position keeps that order.
-            position = Window.orderBy(F.monotonically_increasing_id())
-            return part(folder).select(
-                (F.row_number().over(position) - 1).cast("int").alias("zone_id"),
-                F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"),
+            return read_zone_ranking(spark, folders[folder]).select(
+                "zone_id", F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"),
                 F.lit(0).cast("bigint").alias("n"),
             )
 

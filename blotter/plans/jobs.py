@@ -8,7 +8,7 @@ in a fresh folder below the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning as cl
@@ -26,7 +26,7 @@ from blotter.plans import batch as bt
 from blotter.plans import reports as rp
 from blotter.session import run_dir
 from blotter.sources import export as ex
-from blotter.sources.results import all_result_lines, read_result, write_result
+from blotter.sources.results import read_result, write_result
 from blotter.sources.snapshot import parse_report_snapshot as _parse
 from blotter.sources.tables import read_table
 from blotter.streaming.feed import (
@@ -45,8 +45,10 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incident_reports")
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.current_incidents(_parse(_reports(spark, tables_dir)))
+def _current(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """The current version of every record, with ``fields`` only or all of them."""
+    parsed = _parse(_reports(spark, tables_dir))
+    return an.current_incidents(parsed, fields) if fields else an.current_incidents(parsed)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,18 +65,29 @@ def _stored(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _maybe_written(df: DataFrame, out_dir: str | None, mode: str = "errorifexists") -> DataFrame:
-    if out_dir:
-        df.write.mode(mode).parquet(out_dir)
-    return df
+def _answer(df: DataFrame, job: str, out_dir: str | None, *order: Column) -> DataFrame:
+    """Write an analysis result as a table and return the stored rows in ``order``."""
+    stored = _stored(df, out_dir or f"{run_dir(df.sparkSession, job)}/result")
+    return stored.orderBy(*order) if order else stored
+
+
+def _stored_current(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The current incidents, written once for a job that reads them several times."""
+    return _stored(_current(spark, tables_dir), f"{run_dir(spark, job)}/incidents")
 
 
 def _fit(spark: SparkSession, tables_dir: str, k: int = 9):
-    current = _current(spark, tables_dir)
+    """Stored current incidents, their points and the zones fitted on these."""
+    current = _stored_current(spark, tables_dir, "zones")
     points = zn.point_features(current)
     return current, points, zn.fit_zones(points, k)
 
 
+def _zone_model(spark: SparkSession, tables_dir: str, k: int = 9) -> zn.ZoneModel:
+    """The fitted zones alone, for jobs that read no incident afterwards."""
+    return zn.fit_zones(zn.point_features(_current(spark, tables_dir, "lat", "lon")), k)
+
+
 # Parsing and versions ------------------------------------------------------
 
 def parse_report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,34 +160,40 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The five questions --------------------------------------------------------
 
 def category_ranking(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _maybe_written(an.category_ranking(_current(spark, tables_dir)), out_dir)
+    """Write the result as a table (at ``out_dir`` if given) and return it."""
+    return _answer(an.category_ranking(_current(spark, tables_dir, "category")), "category_ranking", out_dir, F.col("n").desc(), F.col("category"))
 
 
 def time_band_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _maybe_written(an.time_band_counts(_current(spark, tables_dir)), out_dir)
+    """Write the result as a table (at ``out_dir`` if given) and return it."""
+    return _answer(an.time_band_counts(_current(spark, tables_dir, "occurred_at")), "time_band_counts", out_dir, F.col("band_start"))
 
 
 def outcomes_by_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _maybe_written(an.outcomes_by_location(_current(spark, tables_dir)), out_dir)
+    """Write the result as a table (at ``out_dir`` if given) and return it."""
+    return _answer(an.outcomes_by_location(_current(spark, tables_dir, "solved", "lat", "lon")), "outcomes_by_location", out_dir)
 
 
 def top_months(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _maybe_written(an.top_months(_current(spark, tables_dir)), out_dir)
+    """Write the result as a table (at ``out_dir`` if given) and return it."""
+    return _answer(an.top_months(_current(spark, tables_dir, "occurred_at")), "top_months", out_dir, F.col("n").desc(), F.col("month"))
 
 
 def fit_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, model = _fit(spark, tables_dir)
+    model = _zone_model(spark, tables_dir)
     return model.zones(spark)
 
 
 def densest_zones(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    _, _, model = _fit(spark, tables_dir)
-    return _maybe_written(zn.densest_zones(model.zones(spark)), out_dir)
+    """Write the zones as a table (at ``out_dir`` if given) and return them."""
+    zones = zn.densest_zones(_zone_model(spark, tables_dir).zones(spark))
+    return _answer(zones, "densest_zones", out_dir, F.col("n").desc(), F.col("zone_id"))
 
 
 def sparsest_zones(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    _, _, model = _fit(spark, tables_dir)
-    return _maybe_written(zn.sparsest_zones(model.zones(spark)), out_dir)
+    """Write the zones as a table (at ``out_dir`` if given) and return them."""
+    zones = zn.sparsest_zones(_zone_model(spark, tables_dir).zones(spark))
+    return _answer(zones, "sparsest_zones", out_dir, F.col("n").asc(), F.col("zone_id"))
 
 
 def zone_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,18 +224,18 @@ def top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
 
 
 def bottom_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    current = _current(spark, tables_dir).where(F.col("category").isNotNull())
+    current = _current(spark, tables_dir, "category").where(F.col("category").isNotNull())
     return _bottom_k(_count_by(current, "category"), "category", k)
 
 
 # Sketches ------------------------------------------------------------------
 
 def approx_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.approx_category_counts(_current(spark, tables_dir))
+    return sk.approx_category_counts(_current(spark, tables_dir, "category"))
 
 
 def approx_distinct_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sk.approx_distinct_positions(_current(spark, tables_dir))
+    return sk.approx_distinct_positions(_current(spark, tables_dir, "category", "lat", "lon"))
 
 
 def approx_top_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +244,8 @@ def approx_top_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, out = zn.sampled_zone_fit(_current(spark, tables_dir), fraction=0.25, seed=11)
+    current = _stored(_current(spark, tables_dir, "lat", "lon"), f"{run_dir(spark, 'sampled_zone_fit')}/incidents")
+    _, out = zn.sampled_zone_fit(current, fraction=0.25, seed=11)
     return out
 
 
@@ -248,57 +268,57 @@ def with_month_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.hourly_counts(_current(spark, tables_dir))
+    return an.hourly_counts(_current(spark, tables_dir, "occurred_at"))
 
 
 def time_band_counts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.time_band_counts_by_category(_current(spark, tables_dir))
+    return an.time_band_counts_by_category(_current(spark, tables_dir, "occurred_at", "category"))
 
 
 def top_months_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.top_months_by_year(_current(spark, tables_dir))
+    return an.top_months_by_year(_current(spark, tables_dir, "occurred_at"))
 
 
 def monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.monthly_counts(_current(spark, tables_dir))
+    return an.monthly_counts(_current(spark, tables_dir, "occurred_at"))
 
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.daily_counts(_current(spark, tables_dir))
+    return an.daily_counts(_current(spark, tables_dir, "occurred_at"))
 
 
 def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.weekday_hour_counts(_current(spark, tables_dir))
+    return an.weekday_hour_counts(_current(spark, tables_dir, "occurred_at"))
 
 
 def solved_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.solved_share_by_category(_current(spark, tables_dir))
+    return an.solved_share_by_category(_current(spark, tables_dir, "category", "solved"))
 
 
 def solved_share_by_time_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.solved_share_by_time_band(_current(spark, tables_dir))
+    return an.solved_share_by_time_band(_current(spark, tables_dir, "occurred_at", "solved"))
 
 
 def category_ranking_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.category_ranking_by_year(_current(spark, tables_dir))
+    return an.category_ranking_by_year(_current(spark, tables_dir, "occurred_at", "category"))
 
 
 def location_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.location_hotspots(_current(spark, tables_dir))
+    return an.location_hotspots(_current(spark, tables_dir, "solved", "lat", "lon"))
 
 
 def repeat_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.repeat_locations(_current(spark, tables_dir))
+    return an.repeat_locations(_current(spark, tables_dir, "occurred_at", "lat", "lon"))
 
 
 def grid_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return an.grid_cell_counts(_current(spark, tables_dir))
+    return an.grid_cell_counts(_current(spark, tables_dir, "solved", "lat", "lon"))
 
 
 # Zones ---------------------------------------------------------------------
 
 def point_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zn.point_features(_current(spark, tables_dir))
+    return zn.point_features(_current(spark, tables_dir, "lat", "lon"))
 
 
 def assign_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,11 +343,11 @@ def points_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseeded_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zn.unseeded_zone_fit(zn.point_features(_current(spark, tables_dir)))
+    return zn.unseeded_zone_fit(zn.point_features(_current(spark, tables_dir, "lat", "lon")))
 
 
 def zone_fit_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = zn.point_features(_current(spark, tables_dir)).persist()
+    points = zn.point_features(_current(spark, tables_dir, "lat", "lon")).persist()
     try:
         models = zn.fit_zones_many(points, range(2, 16))
         costs = zn.zone_costs(models, points).collect()
@@ -338,7 +358,7 @@ def zone_fit_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_zones_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, model = _fit(spark, tables_dir)
+    model = _zone_model(spark, tables_dir)
     return zn.fit_history(model, spark)
 
 
@@ -366,7 +386,7 @@ def zone_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Results, charts and maps --------------------------------------------------
 
 def _results(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    results, _ = bt.five_analyses(_current(spark, tables_dir))
+    results, _ = bt.five_analyses(_stored_current(spark, tables_dir, "results"))
     return results
 
 
@@ -387,10 +407,6 @@ def read_back_lines(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return all_result_lines(_results(spark, tables_dir))
-
-
 def read_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the six result folders for the current data, then read them back typed."""
     out = run_dir(spark, "read_result")
@@ -399,20 +415,20 @@ def read_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = _current(spark, tables_dir)
+    current = _stored(_current(spark, tables_dir, "occurred_at", "category"), f"{run_dir(spark, 'chart_series')}/incidents")
     return rp.chart_series(an.category_ranking(current), an.time_band_counts(current), an.top_months(current))
 
 
 def location_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.location_markers(an.outcomes_by_location(_current(spark, tables_dir)))
+    return rp.location_markers(an.outcomes_by_location(_current(spark, tables_dir, "solved", "lat", "lon")))
 
 
 def cap_per_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.outcome_layers(an.outcomes_by_location(_current(spark, tables_dir)))
+    return rp.outcome_layers(an.outcomes_by_location(_current(spark, tables_dir, "solved", "lat", "lon")))
 
 
 def zone_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, _, model = _fit(spark, tables_dir)
+    model = _zone_model(spark, tables_dir)
     zones = model.zones(spark)
     return rp.zone_markers(zn.densest_zones(zones), zn.sparsest_zones(zones))
 
@@ -422,8 +438,8 @@ def marker_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     zones = model.zones(spark)
     locations = rp.location_markers(an.outcomes_by_location(current))
     docs = rp.marker_document(locations, rp.zone_markers(zn.densest_zones(zones), zn.sparsest_zones(zones)))
-    rp.write_documents(docs, run_dir(spark, "marker_document"))
-    return docs
+    paths = rp.write_documents(docs, run_dir(spark, "marker_document"))
+    return read_back_lines(spark, paths).toDF("name", "document")
 
 
 def incident_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,7 +448,7 @@ def incident_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_generation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "report_generation_run")
-    folders = bt.write_analysis_folders(_current(spark, tables_dir), f"{base}/results")
+    folders = bt.write_analysis_folders(_stored_current(spark, tables_dir, "report_generation_run"), f"{base}/results")
     return bt.report_generation_run(spark, folders, f"{base}/reports")
 
 
@@ -445,7 +461,7 @@ def feed_current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_feed_into_incidents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the feed into the current incident table, write the merged table and return it."""
     path = out_dir or f"{run_dir(spark, 'upsert_feed_into_incidents')}/incidents"
-    return _stored(_upsert(_current(spark, tables_dir), _feed(spark, tables_dir)), path)
+    return _stored(_upsert(_parse(_reports(spark, tables_dir)), _feed(spark, tables_dir)), path)
 
 
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,7 +469,7 @@ def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = _upsert(_current(spark, tables_dir), _feed(spark, tables_dir))
+    merged = _upsert(_parse(_reports(spark, tables_dir)), _feed(spark, tables_dir))
     model = zn.fit_zones(zn.point_features(merged))
     save_centres(model, f"{run_dir(spark, 'refresh_zone_fit')}/centres")
     return model.zones(spark)
@@ -512,7 +528,7 @@ def streaming_windowed_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def streaming_zone_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = run_dir(spark, "streaming_zone_assignment")
-    _, _, model = _fit(spark, tables_dir)
+    model = _zone_model(spark, tables_dir)
     save_centres(model, f"{work}/centres")
     _run(start_zone_assignment(spark, centres_path=f"{work}/centres", out_dir=work, **feed_table_source(spark, f"{tables_dir}/{FEED_TABLE}")))
     return spark.read.parquet(f"{work}/labels")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.feed import FEED_VERSION_ORDER, canonical_feed
 from blotter.operators.zones import ZoneModel, with_nearest_zone
-from blotter.functions.parsing import micro_degrees
+from blotter.functions.parsing import has_micro_degrees, micro_degrees
 from blotter.plans import analyses as an
 from blotter.sources.tables import FEED_SCHEMA
 from blotter.sources.versioned import VersionedTable
@@ -314,7 +314,7 @@ def start_zone_assignment(
     if not centres:
         raise ValueError(f"no zone centres saved at {centres_path}")
     msgs = canonical_feed(feed_stream(spark, source_dir, glob, max_files_per_trigger)).where(
-        F.col("lat").isNotNull()
+        has_micro_degrees("lat", "lon")
     ).select("msg_id", F.col("incident_id").alias("id"), "lat", "lon")
     x = micro_degrees("lat").cast("double")
     y = micro_degrees("lon").cast("double")
