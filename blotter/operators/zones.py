@@ -415,31 +415,26 @@ def unseeded_zone_fit(points: DataFrame, k: int = 9, max_iter: int = 20) -> Data
 
 
 def sampled_zone_fit(
-    current: DataFrame, fraction: float = 0.1, seed: int = 7, k: int = 9, max_rounds: int = 20
+    points: DataFrame, fraction: float = 0.1, seed: int = 7, k: int = 9, max_rounds: int = 20
 ) -> tuple[ZoneModel, DataFrame]:
-    """Fit the zones on a Bernoulli sample of located incidents, then size them on all.
+    """Fit the zones on a sample of the positions, then size them on all incidents.
 
-    Sampling happens before the position grouping, so the fit sees fewer
-    incidents at every place; the sizes and cost are computed on every
-    incident. Returns the model and ``zone_id, center_lat, center_lon, n,
-    cost, sample_points``.
+    ``points`` are those of :func:`point_features`, stored or cached since they
+    are read twice. A hash of the position and ``seed`` decides what is in the
+    sample, so it is the same on any cluster layout. Returns the model and
+    ``zone_id, center_lat, center_lon, n, cost, sample_points``, where
+    ``sample_points`` counts the incidents at sampled positions.
     """
-    located = current.where(has_micro_degrees("lat", "lon"))
-    sample_points = point_features(located.sample(fraction=fraction, seed=seed))
-    model = fit_zones(sample_points, k, max_rounds)
-    spark = current.sparkSession
+    spark = points.sparkSession
+    schema = "zone_id int, center_lat double, center_lon double, n bigint, cost double, sample_points bigint"
+    draw = F.pmod(F.xxhash64("x", "y", F.lit(seed)), F.lit(1_000_000))
+    model = fit_zones(points.where(draw < F.lit(round(fraction * 1_000_000))), k, max_rounds)
     if not model.centres:
-        return model, spark.createDataFrame(
-            [], "zone_id int, center_lat double, center_lon double, n bigint, cost double, sample_points bigint"
-        )
-    all_points = point_features(current)
-    sizes = zone_sizes(assign_zones(current, model))
-    total = zone_cost(model, all_points).first()
-    sampled = sample_points.agg(F.sum("weight").cast("bigint").alias("s")).first()["s"] or 0
-    zones = model.centres_frame(spark)
-    return model, (
-        zones.join(sizes, "zone_id", "left")
-        .select("zone_id", "center_lat", "center_lon", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-        .withColumn("cost", F.lit(float(total["cost"] or 0.0)))
-        .withColumn("sample_points", F.lit(int(sampled)).cast("bigint"))
-    )
+        return model, spark.createDataFrame([], schema)
+    lat, lon = (_centre_lookup({k: model}, F.lit(k), F.col("zone_id"), axis) for axis in (0, 1))
+    off_lat, off_lon = F.col("lat") - lat, F.col("lon") - lon
+    zoned = model.assign(points, *_xy(points)).select("zone_id", "weight", (off_lat * off_lat + off_lon * off_lon).alias("_d"))
+    found = zoned.groupBy("zone_id").agg(F.sum("weight").alias("n"), F.sum(F.col("_d") * F.col("weight")).alias("cost")).collect()
+    sizes, cost = {r["zone_id"]: r["n"] for r in found}, float(sum(r["cost"] for r in found))
+    rows = [(i, la, lo, sizes.get(i, 0), cost, sum(model.sizes)) for i, la, lo in model.centre_rows()]
+    return model, spark.createDataFrame(rows, schema)

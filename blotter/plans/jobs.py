@@ -244,8 +244,9 @@ def approx_top_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = _stored(_current(spark, tables_dir, "lat", "lon"), f"{run_dir(spark, 'sampled_zone_fit')}/incidents")
-    _, out = zn.sampled_zone_fit(current, fraction=0.25, seed=11)
+    points = zn.point_features(_current(spark, tables_dir, "lat", "lon"))
+    stored = _stored(points, f"{run_dir(spark, 'sampled_zone_fit')}/points")
+    _, out = zn.sampled_zone_fit(stored, fraction=0.25, seed=11)
     return out
 
 

@@ -39,3 +39,11 @@ def test_heavy_blocks(spark, data_dir):
             assert block in got and abs(got[block] - n) <= 0.001 * total
         if n < 0.005 * total:
             assert block not in got
+
+
+def test_category_counts_are_within_a_thousandth(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    exact = {r["category"]: r["n"] for r in jobs.category_ranking(spark, tables).collect()}
+    found = {r["category"]: r["n_est"] for r in jobs.approx_category_counts(spark, tables).collect()}
+    allowed = sum(exact.values()) / 1000
+    assert all(abs(found.get(c, 0) - n) <= allowed for c, n in exact.items()) and set(found) <= set(exact)

@@ -14,6 +14,8 @@ from blotter.streaming.feed import (
     FeedTables,
     start_feed_dedup,
     start_feed_upsert,
+    start_windowed_counts,
+    windowed_counts_table,
 )
 from tests.helpers import as_bag, rows_of
 
@@ -124,3 +126,13 @@ def test_replayed_batch_does_not_double_count(spark, data_dir, scratch_dir):
     assert as_bag(rows_of(tables.current.read())) == as_bag(rows_of(want))
     assert as_bag(rows_of(tables.category_counts.read())) == as_bag(rows_of(an.category_ranking(want)))
     assert as_bag(rows_of(tables.outcome_counts.read())) == as_bag(rows_of(an.outcomes_by_location(want)))
+
+
+def test_windowed_counts_add_up_over_batches(spark, data_dir, scratch_dir):
+    feed = _split_feed(spark, data_dir, f"{scratch_dir}/in", parts=3)
+    # An allowance longer than the data keeps every day open.
+    start_windowed_counts(spark, f"{scratch_dir}/in", f"{scratch_dir}/work", lateness="20000 days",
+                          max_files_per_trigger=1).awaitTermination()
+    timed = feed.where("occurred_at is not null")
+    want = timed.groupBy(F.to_date("occurred_at").alias("day"), F.expr("nullif(primary_type, '')").alias("category")).count()
+    assert as_bag(rows_of(windowed_counts_table(spark, f"{scratch_dir}/work"))) == as_bag(rows_of(want))

@@ -117,7 +117,7 @@ def test_unseeded_fit_properties(spark, odd):
 
 def test_sampled_fit_sizes_all_incidents(spark, odd):
     current = jobs.current_incidents(spark, odd)
-    _, out = zn.sampled_zone_fit(current, fraction=0.3, seed=5)
+    _, out = zn.sampled_zone_fit(zn.point_features(current), fraction=0.3, seed=5)
     rows = out.collect()
     located = current.where(F.col("lat").isNotNull()).count()
     box = current.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon")).first()
@@ -128,5 +128,5 @@ def test_sampled_fit_sizes_all_incidents(spark, odd):
     assert all(box[0] - eps <= r["center_lat"] <= box[1] + eps and box[2] - eps <= r["center_lon"] <= box[3] + eps
                for r in rows)
     assert 0 < rows[0]["sample_points"] < located
-    _, again = zn.sampled_zone_fit(current, fraction=0.3, seed=5)
+    _, again = zn.sampled_zone_fit(zn.point_features(current), fraction=0.3, seed=5)
     assert sorted(again.collect()) == sorted(rows)
