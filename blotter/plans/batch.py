@@ -106,8 +106,8 @@ def csv_batch_run(
     """Read export CSV files by path, answer the five questions and write six result folders.
 
     ``mode`` is Spark's save mode for everything written below ``out_dir``.
-    The current incidents and the rejected rows are kept beside the results,
-    as by :func:`incident_batch_run`, and so is the returned summary.
+    The current incidents and the rejected rows are kept beside the results.
+    Returns ``result, rows`` per folder, as :func:`incident_batch_run` does.
     """
     base = out_dir.rstrip("/")
     rejected_csv_rows(spark, csv_path, layout).write.mode(mode).parquet(f"{base}/_quarantine")
