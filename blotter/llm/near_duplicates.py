@@ -25,6 +25,8 @@ from blotter.llm.storage import stored
 BANDS, BAND_BINS = 48, 5
 #: Numbers that hold four bits of every bin, 16 bins each.
 SKETCH_LONGS = BANDS * BAND_BINS // 16
+#: Numbers that hold the parity bits of a text's shingles.
+PARITY_LONGS = 16
 
 
 def distinct_shingles(data: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +71,18 @@ def bin_sketch(minima: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits, axis=2)
 
 
+def parity_sketch(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """1024 bits of n texts, of which each distinct shingle flips one.
+
+    Two texts' bits differ in no more places than their sets have shingles that
+    the other lacks, so too many of them rule a similarity out for certain.
+    """
+    out = np.zeros((n, PARITY_LONGS), np.uint64)
+    bit = hashes >> np.uint64(4)
+    np.bitwise_xor.at(out, (rows, (bit >> np.uint64(6) & np.uint64(PARITY_LONGS - 1)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return out
+
+
 def most_different_bits(percent: int) -> float:
     """Differing bits of sketches that all but one in a million pairs of this similarity stay below."""
     bins, share = BANDS * BAND_BINS, percent / 100
@@ -76,7 +90,7 @@ def most_different_bits(percent: int) -> float:
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``low`` and ``high`` (equal for equal sets) and ``bands`` and ``sketch``."""
+    """Per row: ``doc_id``, ``n_shingles``, ``low`` and ``high`` (equal for equal sets) ``bands``, ``sketch`` and ``parity``."""
 
     def lists(parts: list[np.ndarray]) -> pa.ListArray:
         rows = np.concatenate(parts)
@@ -85,7 +99,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-            bands, sketches = [np.zeros((0, BANDS), np.uint64)], [np.zeros((0, SKETCH_LONGS), np.uint64)]
+            bands, sketches, parities = ([np.zeros((0, longs), np.uint64)] for longs in (BANDS, SKETCH_LONGS, PARITY_LONGS))
             for begin, end, data, at in tx.slices(batch.column(1)):
                 hashes, rows = distinct_shingles(data, at, width)
                 n = end - begin
@@ -98,9 +112,10 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
                 minima = densified_minima(hashes, rows, n, BANDS * BAND_BINS)
                 bands.append(band_keys(minima))
                 sketches.append(bin_sketch(minima))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), *(pa.array(np.concatenate(x).view(np.int64)) for x in (low, high)), lists(bands), lists(sketches)], ["doc_id", "n_shingles", "low", "high", "bands", "sketch"])
+                parities.append(parity_sketch(hashes, rows, n))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), *(pa.array(np.concatenate(x).view(np.int64)) for x in (low, high)), *map(lists, (bands, sketches, parities))], ["doc_id", "n_shingles", "low", "high", "bands", "sketch", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, low long, high long, bands array<long>, sketch array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, low long, high long, bands array<long>, sketch array<long>, parity array<long>")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -138,7 +153,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     signed = stored(_signatures(docs, width), "near-signatures")
     usable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    kinds = stored(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "near-kinds")
+    kinds = stored(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity")), "near-kinds")
     copies = usable.join(kinds.select("n_shingles", "low", "high", "a"), ["n_shingles", "low", "high"]).select("a", F.col("doc_id").alias("b")).where("a != b")
 
     members = kinds.select(F.explode("bands").alias("bucket"), F.col("a").alias("member"), "n_shingles")
@@ -155,11 +170,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = shared.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "centre", "member", "n_shingles", F.coalesce("component", "member").alias("group"))
     sizes = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
     apart = placed.join(sizes.select("bucket", "main"), "bucket").where("member != centre")
-    apart = apart.join(kinds.groupBy(F.col("a").alias("member")).agg(F.max("sketch").alias("sketch")), "member")
-    odd = apart.where("group != main").select("bucket", F.col("member").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"), F.col("sketch").alias("x_sketch"))
+    apart = apart.drop("n_shingles").join(kinds.select(F.col("a").alias("member"), "n_shingles", "sketch", "parity"), "member")
+    odd = apart.where("group != main").select("bucket", F.col("member").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"), F.col("sketch").alias("x_sketch"), F.col("parity").alias("x_parity"))
     near_size = 100 * F.least("x_size", "n_shingles") >= percent * F.greatest("x_size", "n_shingles")
-    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("x_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & (differing <= most_different_bits(percent)))
+    differing = lambda name, longs: sum((F.bit_count(F.col(name)[i].bitwiseXOR(F.col(f"x_{name}")[i])) for i in range(longs)), F.lit(0))
+    # So alike, two sets have at most this share of all their shingles to themselves.
+    near_parity = (100 + percent) * differing("parity", PARITY_LONGS) <= (100 - percent) * (F.col("n_shingles") + F.col("x_size"))
+    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & near_parity & (differing("sketch", SKETCH_LONGS) <= most_different_bits(percent)))
     rest = stored(rest.select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b")).distinct(), "near-rest")
     if not rest.isEmpty():
         more = stored(_confirmed(rest, texts, width, percent), "near-links")
