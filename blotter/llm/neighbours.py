@@ -4,7 +4,9 @@ The tree is fitted on a bounded sample; every vector is then indexed in the leaf
 it descends to. A search walks the tree best bin first: a priority queue always
 opens the nearest branch or leaf seen so far. How many leaves a search visits is
 widened until sample queries, checked against all vectors, reach the recall asked
-for. Leaves are cut into blocks of bounded size, and equal vectors are kept once.
+for. Neighbouring leaves share a block of bounded size, larger ones are cut into
+several, and a query goes once to each block that holds a leaf it visits. Equal
+vectors are kept once.
 """
 
 from __future__ import annotations
@@ -98,9 +100,24 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
+def _blocks(counts: list[int], most: int) -> tuple[list[int], list[int]]:
+    """The first block of each leaf, and its number of blocks. Small leaves in a row share one of up to ``most`` vectors."""
+    first, parts, block, room = [], [], -1, 0
+    for count in counts:
+        if count > room:
+            block, room = block + 1, most
+        first.append(max(block, 0))
+        parts.append(max(1, -(-count // most)))
+        if count > most:
+            block, room = block + parts[-1] - 1, 0
+        else:
+            room -= count
+    return first, parts
+
+
 def nearest_neighbours(
     vectors: DataFrame, k: int = 5, every: int = 50, recall: float = 0.97,
-    sample_rows: int = 20_000, trial_queries: int = 400, leaf_rows: int = 256, branches: int = 12, block_rows: int = 2048,
+    sample_rows: int = 20_000, trial_queries: int = 400, leaf_rows: int = 256, branches: int = 12, block_rows: int = 2048, query_rows: int = 16_384,
 ) -> DataFrame:
     """The ``k`` nearest others by cosine for vectors whose ``vec_id`` is divisible by ``every``.
 
@@ -110,7 +127,8 @@ def nearest_neighbours(
     zero or hold null or non-finite components, take no part; nor do those whose
     length is not the most frequent. A query never finds its own id. The tree is
     fitted on about ``sample_rows`` vectors and the number of leaves to visit on
-    about ``trial_queries``, compared with all vectors.
+    about ``trial_queries``, compared with all vectors. A task holds about
+    ``block_rows`` vectors and ``query_rows`` queries.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
@@ -138,40 +156,49 @@ def nearest_neighbours(
     indexed = stored(points.mapInArrow(index, "embedding array<double>, ids array<long>, leaf long"), "neighbours-index")
     visits = _calibrated_visits(indexed, tree, dealt, trial_queries / n, k, recall)
 
-    blocks = {r["leaf"]: -(-r["count"] // block_rows) for r in indexed.groupBy("leaf").count().collect()}  # a row per leaf of the tree
+    counts = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}  # a row per leaf of the tree
+    first, parts = _blocks([counts.get(leaf, 0) for leaf in range(tree.value.leaves)], block_rows)
     queries = usable.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    groups = max(1, -(-queries.count() // query_rows))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaves, parts = [], [], []
-            for row, q in enumerate(_unit(_matrix(batch.column(1)))) if len(batch) else ():
+            rows, blocks, visited = [], [], []
+            for row, q in enumerate(_unit(_matrix(batch.column(2)))) if len(batch) else ():
+                leaves_in: dict[int, list[int]] = {}
                 for leaf in tree.value.visits(q, visits):
-                    for part in range(blocks.get(leaf, 0)):
-                        rows.append(row), leaves.append(leaf), parts.append(part)
+                    for block in range(first[leaf], first[leaf] + parts[leaf]):
+                        leaves_in.setdefault(block, []).append(leaf)
+                rows += [row] * len(leaves_in)
+                blocks += leaves_in.keys()
+                visited += leaves_in.values()
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaves, pa.int64()), pa.array(parts, pa.int64())], ["query_id", "embedding", "leaf", "part"])
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(blocks, pa.int64()), pa.array(visited, pa.list_(pa.int64()))], ["queries", "query_id", "embedding", "block", "leaves"])
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
         if len(left) and len(right):
             ids = right.column("ids").combine_chunks()
             counts = np.diff(ids.offsets.to_numpy())
-            flat = ids.flatten().to_numpy()
-            query_ids, scores = left.column("query_id").to_numpy(), _unit(_matrix(left.column("embedding"))) @ _unit(_matrix(right.column("embedding"))).T
-            for q, own in zip(query_ids, scores, strict=True):
-                score = np.repeat(own, counts)
-                other = np.flatnonzero(flat != q)
-                best = other[_best(score[other], flat[other], k)]
-                out.append((np.full(len(best), q), flat[best], score[best]))
+            flat, leaf_at = ids.flatten().to_numpy(), np.repeat(right.column("leaf").to_numpy(), counts)
+            others = _unit(_matrix(right.column("embedding"))).T
+            for some in left.to_batches(max_chunksize=256):
+                scores = _unit(_matrix(some.column("embedding"))) @ others
+                for q, own, leaves in zip(some.column("query_id").to_numpy(), scores, some.column("leaves"), strict=True):
+                    score = np.repeat(own, counts)
+                    other = np.flatnonzero((flat != q) & np.isin(leaf_at, leaves.values.to_numpy()))
+                    best = other[_best(score[other], flat[other], k)]
+                    out.append((np.full(len(best), q), flat[best], score[best]))
         q, v, s = (np.concatenate(c) for c in zip(*out, strict=True)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()), "score": pa.array(s, pa.float64())})
 
-    # A block's place among the parts of its leaf follows from the vector itself.
-    sizes = F.create_map(*[F.lit(x) for pair in blocks.items() for x in pair])
-    part = F.pmod(F.xxhash64("embedding"), sizes[F.col("leaf")])
+    # A vector's place among the blocks of its leaf follows from the vector itself. Each group of queries meets every block.
+    block = F.lit(first)[F.col("leaf").cast("int")] + F.pmod(F.xxhash64("embedding"), F.lit(parts)[F.col("leaf").cast("int")])
+    asked = queries.withColumn("queries", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).select("queries", "vec_id", "embedding")
+    searched = indexed.withColumn("block", block).withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
     found = (
-        queries.mapInArrow(walk, "query_id long, embedding array<double>, leaf long, part long").groupBy("leaf", "part")
-        .cogroup(indexed.withColumn("part", part).groupBy("leaf", "part")).applyInArrow(compare, "query_id long, vec_id long, score double")
+        asked.mapInArrow(walk, "queries long, query_id long, embedding array<double>, block long, leaves array<long>").groupBy("queries", "block")
+        .cogroup(searched.groupBy("queries", "block")).applyInArrow(compare, "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
