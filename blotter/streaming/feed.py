@@ -11,7 +11,7 @@ and the deltas are compacted into a snapshot every few batches (see
 replayed after a stop mid-write changes nothing further. Result tables that
 depend on the current records (category counts, band counts, outcome counts)
 are kept by differences: each batch counts the old and new versions of the
-records it touches and adds the difference, so its work follows the batch.
+records it touches and adds the difference.
 """
 
 from __future__ import annotations
@@ -100,7 +100,9 @@ class UpsertSink:
     the keys the batch touches are looked up (as of the previous batch, so a
     replay sees the same state), both they and their new versions are
     counted, and the difference is written as a delta of the count table.
-    Work per batch follows the batch, not the table.
+    With ``only_changes`` a batch leaves out winners that the table's own rows
+    beat or equal. Writes and shuffles follow the batch; looking up previous
+    rows also scans the stored files, and compaction rewrites the table.
     """
 
     def __init__(
@@ -109,12 +111,14 @@ class UpsertSink:
         prepare: Callable[[DataFrame], DataFrame] | None = None,
         derived: dict[str, tuple[VersionedTable, Callable[[DataFrame], DataFrame]]] | None = None,
         compact_every: int = 10,
+        only_changes: bool = False,
     ):
         self.table = table
         self.columns = [f.name for f in table.schema.fields]
         self.prepare = prepare
         self.derived = derived or {}
         self.compact_every = compact_every
+        self.only_changes = only_changes
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch) if self.prepare else batch
@@ -127,7 +131,11 @@ class UpsertSink:
                 for counts, fn in self.derived.values():
                     counts.write_delta(count_changes(fn(new), fn(old)), batch_id)
                 old.unpersist()
-            table.write_delta(winners, batch_id)
+            changes = winners
+            if self.only_changes:
+                known = table.read_keys(winners.select(*table.keys), as_of=batch_id - 1)
+                changes = table.pick(known.unionByName(winners), table.keys, table.order, self.columns).subtract(known)
+            table.write_delta(changes, batch_id)
         finally:
             winners.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
@@ -228,7 +236,7 @@ def start_feed_dedup(
     result does not depend on batch boundaries or processing order.
     """
     tables = FeedTables(spark, work_dir)
-    sink = UpsertSink(tables.deliveries)
+    sink = UpsertSink(tables.deliveries, only_changes=True)
     stream = feed_stream(spark, source_dir, glob, max_files_per_trigger)
     return _start(stream, sink, f"{tables.checkpoint}/dedup", available_now, None)
 
