@@ -7,6 +7,8 @@ surroundings recur, so do all its windows. Otherwise the suffixes around the
 anchor are sorted: first those at the places of a difference cover, once, with
 the lengths of their common prefixes; then the rest, block by block, by the few
 bytes before the next cover place and the rank there, which settles long ties.
+An anchor with very many surroundings, such as the edge of a common passage,
+would fill one task: its windows are dealt one by one, by their own hashes.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ LENGTH, RUN = 100, 20
 CHOICE = LENGTH - RUN + 1
 #: Every difference modulo 13 is one of two of these.
 PERIOD, COVER = 13, (0, 1, 3, 9)
+#: One text in SAMPLED tells which anchors are common: those with this many surroundings in the sample, or in a
+#: small one with more than one in COMMON_SHARE of all.
+SAMPLED, LEAST_COMMON, MOST_UNCOMMON, COMMON_SHARE = 16, 32, 1024, 2048
 #: Bits for a position where the smallest hash of a window is sought.
 _PLACE_BITS = 24
 
@@ -107,6 +112,35 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(batches).combine_chunks() if batches else None
 
 
+def single_windows(data: np.ndarray, first: np.ndarray, windows: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows of runs one by one, in the form of ``anchors``, each with hashes of its own bytes for the anchor's."""
+    step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    start = np.repeat(first, windows) + step
+    hashes = tx.span_hashes(data, np.r_[start, start], np.r_[start + LENGTH, start + LENGTH // 2])
+    return start, np.ones(len(start), np.int64), np.repeat(before, windows) - step, hashes[: len(start)], hashes[len(start) :]
+
+
+def common_anchors(docs: DataFrame) -> np.ndarray:
+    """Hashes, in order, of the anchors whose surroundings are too many for one task, judged by a sample of ``docs``.
+
+    They are only dealt differently: what is found does not depend on the sample.
+    """
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, at in tx.slices(batch.column(0)):
+                _, _, _, bucket, around = anchors(data, at)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(around.view(np.int64))], ["bucket", "around"])
+
+    sample = docs.where(F.pmod(F.xxhash64("place", "key"), F.lit(SAMPLED)) == 0).select("text")
+    kinds = sample.mapInArrow(surroundings, "bucket long, around long").distinct().groupBy("bucket").count()
+    # All rare anchors make one row, without a hash.
+    sums = kinds.groupBy(F.when(F.col("count") >= LEAST_COMMON, F.col("bucket")).alias("bucket")).agg(F.sum("count").alias("n"))
+    often = sums.orderBy(F.desc("n")).limit(1 << 16).collect()
+    least = min(MOST_UNCOMMON, sum(r["n"] for r in often) // COMMON_SHARE)
+    return np.sort(np.array([r["bucket"] for r in often if r["bucket"] is not None and r["n"] >= least], np.int64).view(np.uint64))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Find every passage of ``LENGTH`` bytes that also starts earlier.
 
@@ -120,7 +154,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             places, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for begin, _, data, at in tx.slices(batch.column(2)):
-                first, windows, before, bucket, around = anchors(data, at)
+                found = anchors(data, at)
+                many = np.isin(found[3], common)
+                if many.any():
+                    single = single_windows(data, *(x[many] for x in found[:3]))
+                    found = tuple(np.r_[x[~many], y] for x, y in zip(found, single, strict=True))
+                first, windows, before, bucket, around = found
                 row = np.searchsorted(at, first, "right") - 1
                 first = first - at[row]
                 place, key = places[begin + row], keys[begin + row]
@@ -178,6 +217,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "key", "first", "windows"])
 
     names = ["place", "key", "text"]
+    common = common_anchors(docs)
     found = docs.select(*names).mapInArrow(find, _ANCHORS).repartition("route").mapInArrow(settle, _FINDS)
     finds = stored(found, "repeats")
     texts = docs.repartition("place", "key")
