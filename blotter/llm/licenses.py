@@ -20,16 +20,29 @@ from blotter.llm import text as tx
 #: Exact phrases that name a licence.
 PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
 
-#: Notices whose wording may vary a little.
+#: Conditions of Creative Commons licences, as they are written.
+_CONDITIONS = (
+    ("", "", "-noncommercial -non -nc -sharealike -share -sa -noderivatives -noderivs -no -nd"),
+    *(("-nc", w, "-sharealike -share -sa -noderivatives -noderivs -no -nd") for w in ("noncommercial", "non commercial")),
+    *(("-sa", w, "-noncommercial -non -nc -noderivatives -noderivs -no -nd") for w in ("sharealike", "share alike")),
+    *(("-nd", w, "-noncommercial -non -nc -sharealike -share -sa") for w in ("noderivatives", "no derivatives")),
+    *(("-nc-sa", w, "-noderivatives -noderivs -no -nd") for w in ("noncommercial sharealike", "non commercial share alike")),
+    *(("-nc-nd", w, "-sharealike -share -sa") for w in ("noncommercial noderivatives", "non commercial no derivatives")),
+)
+
+#: Notices whose wording may vary a little, but for the words in brackets. Words after a minus tell of another licence.
 NOTICES = (
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("gpl-2", "licensed under the gnu general public license [version 2]"),
+    ("gpl-3", "licensed under the gnu general public license [version 3]"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the [gnu general public license]"),
+    ("lgpl", "under the terms of the gnu [lesser] general public license as published by the free software foundation"),
+    ("lgpl", "under the terms of the gnu [library] general public license as published by the free software foundation"),
+    ("agpl", "under the terms of the gnu [affero] general public license as published by the free software foundation"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
-    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("apache-2", "licensed under the [apache] license version 2 0 the license you may not use this file except in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("mpl-2", "this source code form is subject to the terms of the [mozilla] public license v 2 0"),
+    *((f"cc-by{label}", f"{'' if label else 'this work is '}licensed under a creative commons [attribution {words}".rstrip() + f"] 4 0 international license {others}") for label, words, others in _CONDITIONS),
 )
 
 SPANS = "array<struct<label:string,first_word:bigint,end_word:bigint,coverage:double>>"
@@ -121,15 +134,18 @@ class LicenseScanner:
     def __init__(self, phrases: Mapping[str, str], notices: Sequence[tuple[str, str]], least_run: int, gap: int, coverage: float):
         self.labels = [*phrases, *(label for label, _ in notices)]
         self.exact, self.least_run, self.gap, self.coverage = len(phrases), least_run, gap, coverage
-        templates = [t.split() for t in (*phrases.values(), *(t for _, t in notices))]
+        texts = [*phrases.values(), *(t for _, t in notices)]
+        templates = [[w.strip("[]") for w in t.split() if w[0] != "-"] for t in texts]
+        needed = [t[t.find("[") + 1 : t.find("]")].split() if "[" in t else [] for t in texts]
+        others = [[w[1:] for w in t.split() if w[0] == "-"] for t in texts]
         if min(map(len, templates)) < 2:
             raise ValueError("a licence template needs two words at least")
-        names = sorted({w for t in templates for w in t})
+        names = sorted({w for t in (*templates, *others) for w in t})
         _, _, data, at = next(tx.slices(pa.array(names)))
         hashes, _ = tx.word_hashes(data, at, tx.NOT_ALPHANUMERIC)
         self.ids, self.hashes = np.argsort(hashes), np.sort(hashes)
         number = {w: i for i, w in enumerate(names)}
-        coded = [[number[w] for w in t] for t in templates]
+        coded, self.needed, self.others = ([[number[w] for w in t] for t in words] for words in (templates, needed, others))
         self.automaton, self.vocabulary = SuffixAutomaton(coded), len(names)
         self.pairs = np.unique([a * len(names) + b for t in coded for a, b in zip(t, t[1:], strict=False)])
 
@@ -154,18 +170,23 @@ class LicenseScanner:
                         found.setdefault(row, ([], []))[0].append((begin + i + 1 - sizes[number], number))
                 before = (s, length)
         for row, matches in runs.items():
-            if spans := self._chain(matches):
+            if spans := self._chain(matches, ids):
                 found.setdefault(row, ([], []))[1].extend(spans)
         return found
 
-    def _chain(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Join runs that follow one another in the text and in a template; keep spans that cover enough of it."""
+    def _tells(self, number: int, words: list[int]) -> bool:
+        """Whether the words hold those that set the notice apart, in a row, and none that tell of another licence."""
+        needed = self.needed[number]
+        return not set(words) & set(self.others[number]) and any(words[i : i + len(needed)] == needed for i in range(len(words) - len(needed) + 1))
+
+    def _chain(self, matches: list[tuple[int, int, int]], ids: np.ndarray) -> list[tuple[str, int, int, float]]:
+        """Join runs that follow one another in the text and in a template; keep spans that cover enough of it and tell the licence."""
         spans = []
         open_spans: dict[int, list[int]] = {}  # template: first word, end word, end in the template, words covered
 
         def close(number: int) -> None:
             first, end, _, covered = open_spans.pop(number)
-            if covered >= self.coverage * self.automaton.sizes[number]:
+            if covered >= self.coverage * self.automaton.sizes[number] and self._tells(number, ids[first:end].tolist()):
                 spans.append((self.labels[number], first, end, covered / self.automaton.sizes[number]))
 
         for start, length, state in matches:
@@ -200,7 +221,9 @@ def scan_licenses(
     both distinct, sorted, joined by commas, empty if there are none), ``score``
     (1 with a phrase, else the largest share of a notice that is covered) and
     ``spans`` (of notices). Notices are chained from runs of ``least_run`` words
-    with at most ``gap`` other words between them. A null text is empty.
+    with at most ``gap`` other words between them. Words of a notice in brackets
+    have to stand in the text as they are, those after a minus must not stand
+    within the notice. A null text is empty.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

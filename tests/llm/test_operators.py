@@ -112,6 +112,20 @@ def test_licenses(docs):
     assert rows[1]["n_words"] == 0 and rows[5]["labels"] == ""
 
 
+def test_license_variants_are_told_apart(spark):
+    # invented texts around the wording of common notices
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    want = {
+        cc.format(""): "cc-by", cc.format(" (CC BY)"): "cc-by", cc.format("-NonCommercial"): "cc-by-nc", cc.format("-ShareAlike"): "cc-by-sa", cc.format("-NoDerivatives"): "cc-by-nd",
+        cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa", cc.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd", cc.format("-NonCommercial-ShareAlike (see below)"): "cc-by-nc-sa",
+        cc.format("-Non-Commercial"): "cc-by-nc", "Licensed under the GNU General Public License version 2": "gpl-2", "Licensed under the GNU General Public License, version 3": "gpl-3",
+        "Licensed under the GNU General Public License version 1": "", gnu.format(""): "gpl", gnu.format("Lesser "): "lgpl", gnu.format("Affero "): "agpl",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert dict(zip(want, (r["labels"] for r in found), strict=True)) == want
+
+
 def test_grades_separate_held_out_texts(spark):
     # invented ratings: "vile" marks what is toxic
     rnd = random.Random(2)
