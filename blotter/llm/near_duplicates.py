@@ -188,6 +188,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row for each group of near duplicates (see ``near_duplicates``), and all rows without an id."""
-    kept = near_duplicates(docs, width, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """``docs`` with one row for each group of near duplicates (see ``near_duplicates``), and all rows without an id.
+
+    Rows that share an id but not the text are compared like those of different ids.
+    """
+    rows = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("key"), F.struct(*docs.columns).alias("row"))
+    several = rows.groupBy("doc_id").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").select("doc_id", "first")
+    # One text keeps the id; the others get numbers of their own, beyond the usual ids.
+    own = F.xxhash64("doc_id", "key").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    node = F.when(F.col("key") > F.col("first"), own).otherwise(F.col("doc_id"))
+    rows = rows.join(stored(several, "near-shared-ids"), "doc_id", "left").select(node.alias("node"), "row")
+    kept = near_duplicates(rows.select(F.col("node").alias("doc_id"), "row.text"), width, percent).where("kept").select(F.col("doc_id").alias("node")).distinct()
+    return rows.join(kept, "node", "left_semi").dropDuplicates(["node"]).select("row.*").union(docs.where("doc_id is null"))

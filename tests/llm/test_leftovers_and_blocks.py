@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from blotter.llm import near_duplicates as near
 from blotter.llm.near_duplicates import parity_sketch
 from blotter.llm.neighbours import _blocks
 
@@ -17,6 +18,13 @@ def test_parity_bits_never_differ_more_than_the_sets():
         assert differing % 2 == 0
 
 
+def test_texts_that_share_an_id_are_compared(spark):
+    # invented: 1 has two texts, one of them twice; 2 copies the other
+    one, other = "a clean text about the sea and the hills", "quite another text about roads and trees"
+    docs = spark.createDataFrame([(1, one), (1, other), (1, one), (2, other), (3, "third")], "doc_id long, text string")
+    assert sorted(r["text"] for r in near.one_of_each(docs).collect()) == sorted([one, other, "third"])
+
+
 def test_every_leaf_has_room_in_its_blocks():
     counts = [0, 3, 4, 25, 0, 10, 1, 9, 30, 2]
     first, parts = _blocks(counts, 10)
