@@ -160,6 +160,12 @@ def learn_weights(level: np.ndarray, pair: np.ndarray, word: np.ndarray, flat: f
         share *= (n / share.sum(axis=1))[:, None]
         sums = np.stack([np.bincount(level, share[:, i], levels) for i in range(3)], axis=1) + [0.1, 1, 1]
         weights = sums / sums.sum(axis=1, keepdims=True)
+    # The counts that the weights are used with are larger: a context may then be in a class that no token taught.
+    taught = np.bincount(level, n, levels) > 0
+    if taught[1:].any():
+        seen = 1 + np.flatnonzero(taught[1:])
+        nearest = seen[np.abs(np.arange(levels)[:, None] - seen).argmin(axis=1)]
+        weights = weights[np.where(taught, np.arange(levels), nearest)]
     weights[0] = [0, *(weights[0, 1:] / weights[0, 1:].sum())]  # without a context there is no estimate by pair
     return weights
 

@@ -99,6 +99,14 @@ def test_mixture_weights_follow_the_better_estimate():
     assert np.allclose(weights.sum(axis=1), 1) and weights[0, 0] == 0 and weights[3, 0] > 0.9 and weights[5, 1] > 0.9
 
 
+def test_words_that_reach_a_new_frequency_class_keep_their_weights(spark):
+    # invented: with the texts that teach the weights, "the" is seen more than 1024 times, without them less often
+    folds = [zlib.crc32(str(i).encode()) % 10 for i in range(1200)]
+    assert sum(f > 1 for f in folds) < 1024 <= sum(f > 0 for f in folds)
+    texts = spark.createDataFrame([(i, "the cat sat") for i in range(1200)], "doc_id long, text string")
+    assert language_model.score_documents(texts).agg({"score": "min"}).first()[0] > -0.5
+
+
 def test_fingerprints(docs):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(docs).collect()}
     assert rows[5]["fingerprint"] == rows[6]["fingerprint"] and rows[7]["near_next"] > 0.95 and rows[1]["n_chars"] == 0
