@@ -84,7 +84,7 @@ def parity_sketch(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
 
 
 def most_different_bits(percent: int) -> float:
-    """Differing bits of sketches that all but one in a million pairs of this similarity stay below."""
+    """Differing bits of sketches that all but one in a million pairs of this similarity stay below, if no bin borrows."""
     bins, share = BANDS * BAND_BINS, percent / 100
     return 2 * bins * (1 - share) + 5 * (bins * (1 - share) + 4 * bins * share * (1 - share)) ** 0.5
 
@@ -176,7 +176,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     differing = lambda name, longs: sum((F.bit_count(F.col(name)[i].bitwiseXOR(F.col(f"x_{name}")[i])) for i in range(longs)), F.lit(0))
     # So alike, two sets have at most this share of all their shingles to themselves.
     near_parity = (100 + percent) * differing("parity", PARITY_LONGS) <= (100 - percent) * (F.col("n_shingles") + F.col("x_size"))
-    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & near_parity & (differing("sketch", SKETCH_LONGS) <= most_different_bits(percent)))
+    # Bins of a small set borrow the same few shingles, so their differences are not independent and prove nothing.
+    near_sketch = (F.least("x_size", "n_shingles") < BANDS * BAND_BINS) | (differing("sketch", SKETCH_LONGS) <= most_different_bits(percent))
+    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & near_parity & near_sketch)
     rest = stored(rest.select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b")).distinct(), "near-rest")
     if not rest.isEmpty():
         more = stored(_confirmed(rest, texts, width, percent), "near-links")
