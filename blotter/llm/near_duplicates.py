@@ -2,40 +2,22 @@
 
 A text's distinct word shingles are dealt into bins by one hash, and the
 smallest of each bin is kept; empty bins borrow from others by hashes that are
-the same for all texts (optimal densification). Bands of bins give buckets. In
-a bucket every member is compared with one centre only, a star instead of all
-pairs; what the stars leave apart is compared once more. Every link is
-confirmed on the full shingle sets.
+the same for all texts (optimal densification). Bands of bins give the keys by
+which ``similar_sets`` finds and confirms the links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm import text as tx
-from blotter.llm.components import connected_components
+from blotter.llm.similar_sets import linked_sets
 from blotter.llm.storage import stored
 
 #: Bands, and bins in a band: of pairs of similarity 0.8, one in a hundred million shares no band.
 BANDS, BAND_BINS = 48, 5
-#: Numbers that hold four bits of every bin, 16 bins each.
-SKETCH_LONGS = BANDS * BAND_BINS // 16
-#: Numbers that hold the parity bits of a text's shingles.
-PARITY_LONGS = 16
-
-
-def distinct_shingles(data: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, in order, and their rows."""
-    hashes, rows = tx.shingle_hashes(*tx.word_hashes(data, at), width)
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])][: len(hashes)]
-    return hashes[new], rows[new]
 
 
 def densified_minima(hashes: np.ndarray, rows: np.ndarray, n: int, bins: int) -> np.ndarray:
@@ -57,87 +39,13 @@ def densified_minima(hashes: np.ndarray, rows: np.ndarray, n: int, bins: int) ->
     return out
 
 
-def band_keys(minima: np.ndarray) -> np.ndarray:
-    """One key per band of each text."""
-    keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(len(minima), 0)
+def band_keys(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """One key per band of each text, end to end, and the number of keys of each text."""
+    minima = densified_minima(hashes, rows, n, BANDS * BAND_BINS)
+    keys = np.arange(BANDS, dtype=np.uint64)[None, :].repeat(n, 0)
     for i in range(BAND_BINS):
         keys = tx.mix(keys + minima[:, i::BAND_BINS])
-    return keys
-
-
-def bin_sketch(minima: np.ndarray) -> np.ndarray:
-    """Four bits of every bin. Where two texts' bins differ, two of the four do on average."""
-    bits = (minima & np.uint64(15)).reshape(len(minima), SKETCH_LONGS, 16) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
-    return np.bitwise_or.reduce(bits, axis=2)
-
-
-def parity_sketch(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """1024 bits of n texts, of which each distinct shingle flips one.
-
-    Two texts' bits differ in no more places than their sets have shingles that
-    the other lacks, so too many of them rule a similarity out for certain.
-    """
-    out = np.zeros((n, PARITY_LONGS), np.uint64)
-    bit = hashes >> np.uint64(4)
-    np.bitwise_xor.at(out, (rows, (bit >> np.uint64(6) & np.uint64(PARITY_LONGS - 1)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
-    return out
-
-
-def most_different_bits(percent: int) -> float:
-    """Differing bits of sketches that all but one in a million pairs of this similarity stay below, if no bin borrows."""
-    bins, share = BANDS * BAND_BINS, percent / 100
-    return 2 * bins * (1 - share) + 5 * (bins * (1 - share) + 4 * bins * share * (1 - share)) ** 0.5
-
-
-def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``low`` and ``high`` (equal for equal sets) ``bands``, ``sketch`` and ``parity``."""
-
-    def lists(parts: list[np.ndarray]) -> pa.ListArray:
-        rows = np.concatenate(parts)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.view(np.int64).ravel()))
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-            bands, sketches, parities = ([np.zeros((0, longs), np.uint64)] for longs in (BANDS, SKETCH_LONGS, PARITY_LONGS))
-            for begin, end, data, at in tx.slices(batch.column(1)):
-                hashes, rows = distinct_shingles(data, at, width)
-                n = end - begin
-                size = np.bincount(rows, minlength=n)
-                edges = np.r_[0, np.cumsum(size)]
-                for sums, salt in ((low, 1), (high, 2)):
-                    total = np.r_[np.uint64(0), np.cumsum(tx.mix(hashes + np.uint64(salt)))]
-                    sums.append(total[edges[1:]] - total[edges[:-1]])
-                sizes.append(size)
-                minima = densified_minima(hashes, rows, n, BANDS * BAND_BINS)
-                bands.append(band_keys(minima))
-                sketches.append(bin_sketch(minima))
-                parities.append(parity_sketch(hashes, rows, n))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), *(pa.array(np.concatenate(x).view(np.int64)) for x in (low, high)), *map(lists, (bands, sketches, parities))], ["doc_id", "n_shingles", "low", "high", "bands", "sketch", "parity"])
-
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, low long, high long, bands array<long>, sketch array<long>, parity array<long>")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are alike."""
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def sets(column: pa.Array) -> Iterator[np.ndarray]:
-            for begin, end, data, at in tx.slices(column):
-                hashes, rows = distinct_shingles(data, at, width)
-                yield from np.split(hashes, np.searchsorted(rows, np.arange(1, end - begin)))
-
-        for batch in batches:
-            alike = []
-            for x, y in zip(sets(batch.column(2)), sets(batch.column(3)), strict=True):
-                both = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                alike.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text").mapInArrow(confirm, "a long, b long")
+    return keys.ravel(), np.full(n, BANDS)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -151,42 +59,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     document. A row without an id is in no group: its component is null and it
     is kept.
     """
-    signed = stored(_signatures(docs, width), "near-signatures")
-    usable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    kinds = stored(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity")), "near-kinds")
-    copies = usable.join(kinds.select("n_shingles", "low", "high", "a"), ["n_shingles", "low", "high"]).select("a", F.col("doc_id").alias("b")).where("a != b")
-
-    members = kinds.select(F.explode("bands").alias("bucket"), F.col("a").alias("member"), "n_shingles")
-    buckets = members.groupBy("bucket").agg(F.min("member").alias("centre"), F.max("member").alias("last")).where("centre < last").select("bucket", "centre")
-    shared = stored(members.join(buckets, "bucket"), "near-buckets")
-    stars = shared.where("centre < member").select(F.col("centre").alias("a"), F.col("member").alias("b")).distinct()
-    ids = shared.select(F.col("member").alias("doc_id")).distinct()
-    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "near-texts")
-    links = stored(_confirmed(stars, texts, width, percent).union(copies), "near-links")
-    groups = stored(connected_components(links), "near-groups")
-
-    # Members outside the largest group of their bucket have met its centre only: compare them with all others
-    # there whose sketches allow the similarity.
-    placed = shared.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "centre", "member", "n_shingles", F.coalesce("component", "member").alias("group"))
-    sizes = placed.groupBy("bucket", "group").count().groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    apart = placed.join(sizes.select("bucket", "main"), "bucket").where("member != centre")
-    apart = apart.drop("n_shingles").join(kinds.select(F.col("a").alias("member"), "n_shingles", "sketch", "parity"), "member")
-    odd = apart.where("group != main").select("bucket", F.col("member").alias("x"), F.col("group").alias("x_group"), F.col("n_shingles").alias("x_size"), F.col("sketch").alias("x_sketch"), F.col("parity").alias("x_parity"))
-    near_size = 100 * F.least("x_size", "n_shingles") >= percent * F.greatest("x_size", "n_shingles")
-    differing = lambda name, longs: sum((F.bit_count(F.col(name)[i].bitwiseXOR(F.col(f"x_{name}")[i])) for i in range(longs)), F.lit(0))
-    # So alike, two sets have at most this share of all their shingles to themselves.
-    near_parity = (100 + percent) * differing("parity", PARITY_LONGS) <= (100 - percent) * (F.col("n_shingles") + F.col("x_size"))
-    # Bins of a small set borrow the same few shingles, so their differences are not independent and prove nothing.
-    near_sketch = (F.least("x_size", "n_shingles") < BANDS * BAND_BINS) | (differing("sketch", SKETCH_LONGS) <= most_different_bits(percent))
-    rest = odd.join(apart, (odd["bucket"] == apart["bucket"]) & (F.col("group") != F.col("x_group")) & near_size & near_parity & near_sketch)
-    rest = stored(rest.select(F.least("x", "member").alias("a"), F.greatest("x", "member").alias("b")).distinct(), "near-rest")
-    if not rest.isEmpty():
-        more = stored(_confirmed(rest, texts, width, percent), "near-links")
-        if not more.isEmpty():
-            groups = connected_components(more.union(groups.select("component", "node")))
-
-    found = signed.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("component_id", F.coalesce("component", "doc_id"))
-    return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    found = linked_sets(docs, width, percent, band_keys)
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

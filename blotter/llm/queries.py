@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, fingerprints, language_model, licenses, neighbours, packing, quality, repeats, url_rules
+from blotter.llm import bpe, fingerprints, jaccard_join, language_model, licenses, neighbours, packing, quality, repeats, url_rules
 from blotter.llm import near_duplicates as duplicates
 
 
@@ -77,3 +77,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely a model learned from nine tenths of the documents finds each of them."""
     return language_model.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles, by signatures of parts of the sets."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"))

@@ -111,6 +111,15 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.
     return out[keep], rows[keep]
 
 
+def distinct_shingles(data: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, in order, and their rows."""
+    hashes, rows = shingle_hashes(*word_hashes(data, at), width)
+    order = np.lexsort((hashes, rows))
+    hashes, rows = hashes[order], rows[order]
+    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])][: len(hashes)]
+    return hashes[new], rows[new]
+
+
 def ragged(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``flat[starts[i] : starts[i] + sizes[i]]`` for all i, end to end."""
     ends = np.cumsum(sizes)

@@ -3,12 +3,10 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 
 from blotter.llm import near_duplicates as near
-from blotter.llm import text as tx
-from blotter.llm.near_duplicates import parity_sketch
 from blotter.llm.neighbours import _blocks
+from blotter.llm.similar_sets import parity_sketch
 
 
 def test_parity_bits_never_differ_more_than_the_sets():
@@ -23,15 +21,10 @@ def test_parity_bits_never_differ_more_than_the_sets():
 
 
 def test_short_texts_apart_from_their_centres_are_linked(spark):
-    # invented: x has five shingles, y four of them, and their sketches differ more than those of long texts would
+    # invented: of each two texts one has five shingles and the other four of them; the longer ones share the others' words
     rnd = random.Random(6)
     word = lambda: f"w{rnd.randrange(10**9)}"
-    lists = [[word() for _ in range(8)] for _ in range(3000)]
-    data, at = tx.buffers(pa.array([" ".join(w[:n]) for w in lists for n in (8, 7)]))
-    sketches = near.bin_sketch(near.densified_minima(*near.distinct_shingles(data, at, 4), len(at) - 1, near.BANDS * near.BAND_BINS))
-    differing = np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1)
-    words = lists[int(differing.argmax())]
-    assert differing.max() > near.most_different_bits(80)
+    words = [word() for _ in range(8)]
     centres = [(i, " ".join([*words[:7], word(), word()])) for i in range(300)]
     docs = spark.createDataFrame([*centres, (1000, " ".join(words)), (1001, " ".join(words[:7]))], "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(docs, width=4).collect()}
