@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import text as tx
@@ -96,9 +96,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_text", "b_text").mapInArrow(confirm, "a long, b long")
 
 
-def _apart(crowds: DataFrame, groups: DataFrame, kinds: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of members of different groups, where a bucket of ``crowds`` has several, that may still be alike."""
-    placed = crowds.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "member", F.coalesce("component", "member").alias("group"))
+def _apart(met: DataFrame, groups: DataFrame, kinds: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of texts of different groups that met the same centre, in ``met``, but not each other, and may be alike."""
+    crowds = met.groupBy("bucket").agg(F.count("*").alias("n"), F.min("centre").alias("member")).where("n > 1").select("bucket", "member")
+    members = met.select("bucket", "member").join(crowds.select("bucket"), "bucket").union(crowds)
+    placed = members.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "member", F.coalesce("component", "member").alias("group"))
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
     members = stored(placed.join(mixed, "bucket").select(F.col("member").alias("doc_id"), "group").distinct(), "sets-apart")
     if members.isEmpty():
@@ -120,19 +122,16 @@ def linked_sets(docs: DataFrame, width: int, percent: int, keys: Keys) -> DataFr
     kinds = stored(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("a"), F.first("keys").alias("keys"), F.first("parity").alias("parity")), "sets-kinds")
     copies = usable.join(kinds.select("n_shingles", "low", "high", "a"), ["n_shingles", "low", "high"]).select("a", F.col("doc_id").alias("b")).where("a != b")
 
-    # Most shared keys have two members, which are compared at once. Only those of more members are looked up again.
     members = kinds.select(F.explode("keys").alias("bucket"), F.col("a").alias("member"))
-    buckets = members.groupBy("bucket").agg(F.min("member").alias("centre"), F.max("member").alias("last"), F.count("*").alias("n"))
-    buckets = stored(buckets.where("centre < last"), "sets-buckets")
-    crowds = stored(members.join(buckets.where("n > 2").select("bucket", "centre"), "bucket"), "sets-crowds")
-    stars = buckets.select(F.col("centre").alias("a"), F.col("last").alias("b")).union(crowds.where("centre < member").select("centre", "member"))
-    stars = stored(stars.distinct(), "sets-stars")
+    met = members.withColumn("centre", F.min("member").over(Window.partitionBy("bucket"))).where("centre < member")
+    met = stored(met, "sets-buckets")
+    stars = stored(met.select(F.col("centre").alias("a"), F.col("member").alias("b")).distinct(), "sets-stars")
     ids = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "sets-texts")
     links = stored(_confirmed(stars, texts, width, percent).union(copies), "sets-links")
     groups = stored(connected_components(links), "sets-groups")
 
-    rest = stored(_apart(crowds, groups, kinds, texts, width, percent), "sets-rest")
+    rest = stored(_apart(met, groups, kinds, texts, width, percent), "sets-rest")
     if not rest.isEmpty():
         more = stored(_confirmed(rest, texts, width, percent), "sets-links")
         if not more.isEmpty():
