@@ -98,8 +98,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 def _apart(met: DataFrame, groups: DataFrame, kinds: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of texts of different groups that met the same centre, in ``met``, but not each other, and may be alike."""
-    crowds = met.groupBy("bucket").agg(F.count("*").alias("n"), F.min("centre").alias("member")).where("n > 1").select("bucket", "member")
-    members = met.select("bucket", "member").join(crowds.select("bucket"), "bucket").union(crowds)
+    crowds = met.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = met.join(crowds, "bucket").select("bucket", F.explode(F.array("member", "centre")).alias("member"))
     placed = members.join(groups, F.col("member") == F.col("node"), "left").select("bucket", "member", F.coalesce("component", "member").alias("group"))
     mixed = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
     members = stored(placed.join(mixed, "bucket").select(F.col("member").alias("doc_id"), "group").distinct(), "sets-apart")
