@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 # The export's time format: month/day/year, 12-hour clock, seconds and AM/PM,
 # e.g. "04/09/2021 03:15:00 PM". Groups: month, day, year, hour, minute,
-# second, AM/PM marker.
+# second, AM/PM marker. "\z" is the very end: "$" would also match before a line end.
 WALL_CLOCK_PATTERN = (
-    r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) ([AaPp][Mm])$"
+    r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):([0-5]\d):([0-5]\d) ([AaPp][Mm])\z"
 )
 
 # A plain decimal number, optionally signed, with an optional exponent.
@@ -50,8 +50,8 @@ def parse_wall_clock(text: Column | str) -> Column:
 
     The hour is kept exactly as written (12 AM is 0, 12 PM is 12), so a time
     inside a daylight-saving gap keeps its hour whatever the session time
-    zone. Impossible dates (02/30), hours outside 1..12, ISO text, empty and
-    NULL all give NULL.
+    zone. Impossible dates (02/30), hours outside 1..12, ISO text, a line end
+    after the marker, empty text and NULL all give NULL.
     """
     return timestamp_from_parts(date_parts(text))
 

@@ -64,3 +64,16 @@ def iso_weekday(ts: Column | str) -> Column:
 def day_of(ts: Column | str) -> Column:
     """Calendar date of a zone-less timestamp, as written."""
     return F.to_date(_col(ts))
+
+
+def week_of(ts: Column | str) -> Column:
+    """The Monday of the calendar week of a zone-less timestamp."""
+    day = F.to_date(_col(ts))
+    return F.date_sub(day, F.weekday(day))
+
+
+def clock_micros(ts: Column | str) -> Column:
+    """Microseconds of a zone-less timestamp since 1970 by its written clock, for exact differences."""
+    ts = _col(ts)
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")

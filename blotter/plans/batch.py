@@ -15,11 +15,13 @@ from blotter.operators.zones import (
     sparsest_zones,
     zone_cost,
 )
+from blotter.operators.versions import latest_per_key
 from blotter.plans import analyses as an
 from blotter.plans import reports as rp
 from blotter.sources import export as ex
 from blotter.sources.csv_files import read_incidents_from_csv, rejected_csv_rows
 from blotter.sources.results import RESULT_FOLDERS, read_result, read_zone_ranking, write_result
+from blotter.sources.tables import CANONICAL_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +113,10 @@ def csv_batch_run(
     """
     base = out_dir.rstrip("/")
     rejected_csv_rows(spark, csv_path, layout).write.mode(mode).parquet(f"{base}/_quarantine")
-    an.current_incidents(read_incidents_from_csv(spark, csv_path, layout)).write.mode(mode).parquet(f"{base}/_incidents")
+    rows = read_incidents_from_csv(spark, csv_path, layout, with_place=True)
+    # Of lines that share an update time, the last one in the last file counts.
+    current = latest_per_key(rows, ["incident_id"], ["updated_at", "place"], [*CANONICAL_COLUMNS, "place"])
+    current.select(*CANONICAL_COLUMNS).write.mode(mode).parquet(f"{base}/_incidents")
     return _write_and_count(spark.read.parquet(f"{base}/_incidents"), base, mode, k, max_rounds)
 
 
@@ -152,31 +157,8 @@ def report_generation_run(
     """
     rows = read_result(spark, folders).persist()
     try:
-        def part(folder):
-            return rows.where(F.col("result") == F.lit(folder))
-
-        q1 = part("q1").select(F.col("label").alias("category"), "n")
-        q2 = part("q2").select(F.col("label").alias("band"), "n",
-                               F.split(F.col("label"), "-")[0].try_cast("int").alias("band_start"))
-        names = F.array(*[F.lit(m) for m in MONTH_NAMES])
-        q5 = part("q5").select(F.col("label").alias("month_name"), "n",
-                               F.array_position(names, F.col("label")).cast("int").alias("month"))
-        charts = rp.chart_series(q1, q2, q5)
-        outcomes = part("q4").select("solved", "lat", "lon", "n")
-        locations = rp.location_markers(outcomes, cap)
-
-        def zone_part(folder):
-            return read_zone_ranking(spark, folders[folder]).select(
-                "zone_id", F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"),
-                F.lit(0).cast("bigint").alias("n"),
-            )
-
-        zones = rp.zone_markers(zone_part(RESULT_FOLDERS["densest_zones"]),
-                                zone_part(RESULT_FOLDERS["sparsest_zones"]))
-        docs = rp.marker_document(locations, zones)
-        base = out_dir.rstrip("/")
-        rp.write_charts(charts, base, mode)
-        rp.write_documents(docs, base, mode)
+        charts, locations, zones = _report_parts(spark, rows, folders, cap)
+        _write_report(charts, locations, zones, out_dir, mode)
         chart_items = charts.select(F.concat(F.lit("chart_"), F.col("chart")).alias("name"),
                                     F.col("size").cast("bigint").alias("items"))
         loc_items = locations.agg(F.count(F.lit(1)).alias("items")).select(
@@ -187,3 +169,65 @@ def report_generation_run(
         return spark.createDataFrame(out.collect(), "name string, items bigint")
     finally:
         rows.unpersist()
+
+
+def _report_parts(
+    spark: SparkSession, rows: DataFrame, folders: dict[str, str], cap: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Chart series, location markers and zone markers of the six results, read back as ``rows``."""
+    def part(folder):
+        return rows.where(F.col("result") == F.lit(folder))
+
+    q1 = part("q1").select(F.col("label").alias("category"), "n")
+    q2 = part("q2").select(F.col("label").alias("band"), "n",
+                           F.split(F.col("label"), "-")[0].try_cast("int").alias("band_start"))
+    names = F.array(*[F.lit(m) for m in MONTH_NAMES])
+    q5 = part("q5").select(F.col("label").alias("month_name"), "n",
+                           F.array_position(names, F.col("label")).cast("int").alias("month"))
+    charts = rp.chart_series(q1, q2, q5)
+    locations = rp.location_markers(part("q4").select("solved", "lat", "lon", "n"), cap)
+
+    def zone_part(folder):
+        return read_zone_ranking(spark, folders[folder]).select(
+            "zone_id", F.col("lat").alias("center_lat"), F.col("lon").alias("center_lon"),
+            F.lit(0).cast("bigint").alias("n"),
+        )
+
+    zones = rp.zone_markers(zone_part(RESULT_FOLDERS["densest_zones"]), zone_part(RESULT_FOLDERS["sparsest_zones"]))
+    return charts, locations, zones
+
+
+def _write_report(charts: DataFrame, locations: DataFrame, zones: DataFrame, out_dir: str, mode: str) -> None:
+    base = out_dir.rstrip("/")
+    rp.write_charts(charts, base, mode)
+    rp.write_documents(rp.marker_document(locations, zones), base, mode)
+
+
+def csv_report_run(
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str,
+    mode: str = "errorifexists",
+    cap: int = rp.DEFAULT_CAP,
+    layout: ex.ExportLayout = ex.STANDARD_LAYOUT,
+) -> DataFrame:
+    """From export CSV files by path to the charts and map markers of a report, in one job.
+
+    Runs :func:`csv_batch_run` below ``out_dir`` and builds the report in
+    ``out_dir/report`` from the six folders that it wrote. Returns one row per
+    item of the report, written to ``out_dir/report/items``: ``output`` (``q1``,
+    ``q2``, ``q5``, ``circles`` or ``zones``), its ``position`` there from 1, and
+    ``label``, ``lat``, ``lon``, ``flag`` and ``n`` as far as the output has them.
+    """
+    base = out_dir.rstrip("/")
+    csv_batch_run(spark, csv_path, base, mode, layout)
+    folders = {folder: f"{base}/{folder}" for folder in RESULT_FOLDERS.values()}
+    rows = read_result(spark, folders).persist()
+    try:
+        charts, locations, zones = _report_parts(spark, rows, folders, cap)
+        _write_report(charts, locations, zones, f"{base}/report", mode)
+        items = rp.report_items(charts, locations, zones)
+        items.write.mode(mode).parquet(f"{base}/report/items")
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(f"{base}/report/items")

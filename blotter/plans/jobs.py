@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning as cl
+from blotter.operators import hot_cells as hc
 from blotter.operators import sketches as sk
 from blotter.operators import zones as zn
+from blotter.operators.comparison import compare_tables
 from blotter.operators.feed import feed_current_records as _feed_current
+from blotter.operators.feed import feed_lateness_percentiles as _lateness
 from blotter.operators.feed import late_arrivals_by_day as _late_arrivals
+from blotter.operators.feed import record_version_history as _history
 from blotter.operators.feed import upsert_feed_into_incidents as _upsert
+from blotter.operators.near_repeats import near_repeats
 from blotter.operators.ranking import bottom_k as _bottom_k
 from blotter.operators.ranking import count_by as _count_by
 from blotter.operators.ranking import sort_by_count as _sort_by_count
@@ -24,6 +29,7 @@ from blotter.operators.ranking import top_k as _top_k
 from blotter.plans import analyses as an
 from blotter.plans import batch as bt
 from blotter.plans import reports as rp
+from blotter.plans import trends as tr
 from blotter.session import run_dir
 from blotter.sources import export as ex
 from blotter.sources.results import read_result, write_result
@@ -316,6 +322,33 @@ def grid_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.grid_cell_counts(_current(spark, tables_dir, "solved", "lat", "lon"))
 
 
+def significant_hot_cells(spark: SparkSession, tables_dir: str, min_z: float = 1.96) -> DataFrame:
+    """Areas of the city that are busier than chance allows."""
+    return hc.significant_hot_cells(an.grid_cell_counts(_current(spark, tables_dir, "solved", "lat", "lon")), min_z)
+
+
+def near_repeat_incidents(spark: SparkSession, tables_dir: str, radius: int = 2000, window_days: int = 14) -> DataFrame:
+    """Incidents that soon follow others of their category close by."""
+    return near_repeats(_current(spark, tables_dir, "occurred_at", "category", "lat", "lon"), radius, window_days)
+
+
+# Developments --------------------------------------------------------------
+
+def clearance_time_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long incidents take to be recorded as solved."""
+    return tr.clearance_time_by_category(_parse(_reports(spark, tables_dir)))
+
+
+def weekly_category_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a category runs far above its recent level."""
+    return tr.weekly_category_alerts(_current(spark, tables_dir, "occurred_at", "category"))
+
+
+def forecast_category_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's months of 2024, forecast from the years before."""
+    return tr.forecast_category_months(_current(spark, tables_dir, "occurred_at", "category"))
+
+
 # Zones ---------------------------------------------------------------------
 
 def point_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,6 +502,25 @@ def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _late_arrivals(_feed(spark, tables_dir))
 
 
+def feed_lateness_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed health: how late first deliveries arrive, by day."""
+    return _lateness(_feed(spark, tables_dir))
+
+
+def record_version_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of every record with its span of validity as a table and return it."""
+    path = out_dir or f"{run_dir(spark, 'record_version_history')}/versions"
+    return _stored(_history(_parse(_reports(spark, tables_dir)), _feed(spark, tables_dir)), path)
+
+
+def compare_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that newly exported files add to the snapshot, lack or change."""
+    return compare_tables(
+        _current(spark, tables_dir), ingest_export_files(spark, tables_dir), "incident_id",
+        ["occurred_at", "category", "solved", "lat", "lon"], ["updated_at"],
+    )
+
+
 def refresh_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = _upsert(_parse(_reports(spark, tables_dir)), _feed(spark, tables_dir))
     model = zn.fit_zones(zn.point_features(merged))

@@ -691,6 +691,88 @@ def _sweep(ks=range(2, 16), rounds: int = 20) -> str:
 ZONE_FIT_K_SWEEP = _sweep()
 
 
+SIGNIFICANT_HOT_CELLS = f"""
+WITH cells AS ({GRID_CELL_COUNTS}),
+whole AS (SELECT count(*) AS size, avg(n) AS m, stddev_pop(n) AS s FROM cells),
+near AS (
+  SELECT a.cell_row, a.cell_col, a.n, count(*) AS w, CAST(sum(b.n) AS BIGINT) AS total
+  FROM cells a JOIN cells b ON abs(a.cell_row - b.cell_row) <= 1 AND abs(a.cell_col - b.cell_col) <= 1 GROUP BY 1, 2, 3),
+scored AS (
+  SELECT cell_row, cell_col, n, w AS cells, total,
+         (total - m * w) / nullif(s * sqrt((size * w - w * w) / nullif(size - 1, 0)), 0) AS z FROM near, whole)
+SELECT *, coalesce(z >= 1.96, false) AS hot FROM scored
+"""
+
+NEAR_REPEAT_INCIDENTS = _over_current("""
+, placed AS (
+  SELECT incident_id, category, occurred_at, CAST(round(lat * 1e6) AS BIGINT) AS x, CAST(round(lon * 1e6) AS BIGINT) AS y
+  FROM cur WHERE category IS NOT NULL AND occurred_at IS NOT NULL AND lat IS NOT NULL)
+SELECT a.incident_id, a.category, count(*) AS forerunners
+FROM placed a JOIN placed b ON a.category = b.category AND b.occurred_at < a.occurred_at
+  AND b.occurred_at >= a.occurred_at - INTERVAL 14 DAY AND b.x BETWEEN a.x - 2000 AND a.x + 2000
+  AND (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) <= 4000000
+GROUP BY 1, 2
+""")
+
+CLEARANCE_TIME_BY_CATEGORY = _over_current(f"""
+, first_solved AS (SELECT incident_id, min(updated_at) AS t FROM ({PARSED_SNAPSHOT}) WHERE solved GROUP BY 1),
+taken AS (
+  SELECT category, epoch_us(t) - epoch_us(occurred_at) AS us FROM cur JOIN first_solved USING (incident_id)
+  WHERE solved AND category IS NOT NULL AND occurred_at IS NOT NULL AND t IS NOT NULL)
+SELECT category, count(*) AS n, quantile_cont(us, 0.5) / 86400e6 AS median_days,
+       count(*) FILTER (WHERE us <= 30 * 86400000000) AS fast_n
+FROM taken GROUP BY 1
+""")
+
+FEED_LATENESS_PERCENTILES = """
+WITH firsts AS (
+  SELECT CAST(received_at AS DATE) AS day, epoch_us(received_at) - epoch_us(occurred_at) AS us FROM report_feed
+  QUALIFY row_number() OVER (PARTITION BY id, updated_on ORDER BY received_at, msg_id) = 1)
+SELECT day, count(us) AS n, quantile_cont(us, 0.5) / 1e6 AS p50_seconds, quantile_cont(us, 0.9) / 1e6 AS p90_seconds,
+       quantile_cont(us, 0.99) / 1e6 AS p99_seconds
+FROM firsts GROUP BY 1 ORDER BY 1
+"""
+
+RECORD_VERSION_HISTORY = f"""
+WITH allv AS (
+  SELECT incident_id, occurred_at, category, solved, lat, lon, updated_at, 0 AS src, NULL::BIGINT AS msg_id FROM ({PARSED_SNAPSHOT})
+  UNION ALL
+  SELECT incident_id, occurred_at, category, solved, lat, lon, updated_at, 1, msg_id FROM ({CANONICAL_FEED})),
+versions AS (
+  SELECT * FROM allv WHERE updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY incident_id, updated_at ORDER BY src DESC, msg_id DESC NULLS LAST) = 1)
+SELECT incident_id, CAST(row_number() OVER w AS INTEGER) AS version, updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to, occurred_at, category, solved, lat, lon
+FROM versions WINDOW w AS (PARTITION BY incident_id ORDER BY updated_at)
+"""
+
+COMPARE_EXPORTS = f"""
+WITH old AS ({CURRENT_INCIDENTS}), new AS ({INGEST_EXPORT_FILES}),
+listed AS (
+  SELECT coalesce(o.incident_id, n.incident_id) AS incident_id,
+         CASE WHEN o.incident_id IS NULL THEN 'added' WHEN n.incident_id IS NULL THEN 'missing' ELSE 'changed' END AS change,
+         CASE WHEN o.incident_id IS NULL OR n.incident_id IS NULL THEN [] ELSE list_filter([
+           CASE WHEN o.occurred_at IS DISTINCT FROM n.occurred_at THEN 'occurred_at' END,
+           CASE WHEN o.category IS DISTINCT FROM n.category THEN 'category' END,
+           CASE WHEN o.solved IS DISTINCT FROM n.solved THEN 'solved' END,
+           CASE WHEN o.lat IS DISTINCT FROM n.lat THEN 'lat' END,
+           CASE WHEN o.lon IS DISTINCT FROM n.lon THEN 'lon' END], lambda f: f IS NOT NULL) END AS fields,
+         o.updated_at AS old_updated_at, n.updated_at AS new_updated_at
+  FROM old o FULL JOIN new n ON o.incident_id = n.incident_id)
+SELECT * FROM listed WHERE change <> 'changed' OR len(fields) > 0
+"""
+
+WEEKLY_CATEGORY_ALERTS = _over_current("""
+, weekly AS (
+  SELECT category, CAST(date_trunc('week', occurred_at) AS DATE) AS week, count(*) AS n FROM cur
+  WHERE category IS NOT NULL AND occurred_at IS NOT NULL GROUP BY 1, 2),
+judged AS (
+  SELECT a.category, a.week, a.n,
+         coalesce((SELECT sum(b.n) FROM weekly b WHERE b.category = a.category AND b.week < a.week AND b.week >= a.week - 56), 0) / 8.0 AS expected
+  FROM weekly a WHERE a.week >= (SELECT min(week) + 56 FROM weekly))
+SELECT *, n >= 10 AND n >= 2 * expected AS alert FROM judged
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "parse_report_snapshot": PARSED_SNAPSHOT,
     "current_incidents": CURRENT_INCIDENTS,
@@ -765,4 +847,11 @@ ORACLE_SQL: dict[str, str] = {
     "repeat_locations": REPEAT_LOCATIONS,
     "zone_fit_k_sweep": ZONE_FIT_K_SWEEP,
     "zone_monthly_trend": ZONE_MONTHLY_TREND,
+    "significant_hot_cells": SIGNIFICANT_HOT_CELLS,
+    "near_repeat_incidents": NEAR_REPEAT_INCIDENTS,
+    "clearance_time_by_category": CLEARANCE_TIME_BY_CATEGORY,
+    "feed_lateness_percentiles": FEED_LATENESS_PERCENTILES,
+    "record_version_history": RECORD_VERSION_HISTORY,
+    "compare_exports": COMPARE_EXPORTS,
+    "weekly_category_alerts": WEEKLY_CATEGORY_ALERTS,
 }

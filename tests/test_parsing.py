@@ -22,6 +22,8 @@ def test_wall_clock(spark):
         "01/01/2016 13:00:00 PM": None,
         "01/01/2016 00:30:00 AM": None,
         "01/01/2016 01:60:00 AM": None,
+        "01/05/2016 03:15:00 PM\n": None,
+        "01/05/2016 03:15:00 PM\r\n": None,
         "2016-01-05T10:00:00": None,
         "": None,
         None: None,
