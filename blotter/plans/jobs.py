@@ -28,13 +28,14 @@ from blotter.operators.ranking import sort_by_count as _sort_by_count
 from blotter.operators.ranking import top_k as _top_k
 from blotter.plans import analyses as an
 from blotter.plans import batch as bt
+from blotter.plans import places as pl
 from blotter.plans import reports as rp
 from blotter.plans import trends as tr
 from blotter.session import run_dir
 from blotter.sources import export as ex
 from blotter.sources.results import read_result, write_result
 from blotter.sources.snapshot import parse_report_snapshot as _parse
-from blotter.sources.tables import read_table
+from blotter.sources.tables import CANONICAL_COLUMNS, read_table
 from blotter.streaming.feed import (
     FeedTables,
     feed_table_source,
@@ -332,6 +333,25 @@ def near_repeat_incidents(spark: SparkSession, tables_dir: str, radius: int = 20
     return near_repeats(_current(spark, tables_dir, "occurred_at", "category", "lat", "lon"), radius, window_days)
 
 
+def danger_areas(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dangerous parts of the city, in their true shape, as a table and return them."""
+    current = _stored(_current(spark, tables_dir, "category", "solved", "lat", "lon"), f"{run_dir(spark, 'danger_areas')}/incidents")
+    scored = hc.significant_hot_cells(an.grid_cell_counts(current))
+    return _answer(pl.danger_areas(scored, current), "danger_areas", out_dir)
+
+
+def private_map_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write map cells that stand for five incidents or more as a table and return them."""
+    return _answer(pl.private_map_cells(_current(spark, tables_dir, "lat", "lon")), "private_map_cells", out_dir)
+
+
+def recover_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current incidents with lacking positions filled in from their block; return the incidents that lacked one."""
+    current = an.current_reports(_reports(spark, tables_dir), [*CANONICAL_COLUMNS, "block"])
+    filled = _answer(pl.with_recovered_positions(current), "recover_positions", out_dir)
+    return filled.where(F.col("support").isNotNull()).select("incident_id", "block", "lat", "lon", "support")
+
+
 # Developments --------------------------------------------------------------
 
 def clearance_time_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,6 +369,22 @@ def forecast_category_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.forecast_category_months(_current(spark, tables_dir, "occurred_at", "category"))
 
 
+def period_comparison_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last four weeks by district and category, beside the weeks before and last year's."""
+    return tr.period_comparison(an.current_reports(_reports(spark, tables_dir), ["incident_id", "occurred_at", "category", "district"]))
+
+
+def category_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that are spelled in several ways, and the spelling to merge them under."""
+    return tr.category_spellings(an.category_ranking(_current(spark, tables_dir, "category")))
+
+
+def solved_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each incident of 2024 is to be solved, judged by the years before."""
+    parsed = _parse(_reports(spark, tables_dir))
+    return tr.solved_chance(parsed, an.current_incidents(parsed, ["occurred_at", "category"]))
+
+
 # Zones ---------------------------------------------------------------------
 
 def point_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -773,6 +773,41 @@ judged AS (
 SELECT *, n >= 10 AND n >= 2 * expected AS alert FROM judged
 """)
 
+CURRENT_REPORTS = f"""
+SELECT c.*, r.block, r.district FROM ({CURRENT_INCIDENTS}) c
+JOIN (SELECT id, {_clock('updated_on')} AS u, any_value(block) AS block, any_value(district) AS district
+      FROM incident_reports GROUP BY 1, 2) r ON c.incident_id = r.id AND c.updated_at IS NOT DISTINCT FROM r.u
+"""
+
+RECOVER_POSITIONS = f"""
+WITH cur AS ({CURRENT_REPORTS}),
+best AS (
+  SELECT block, lat, lon, count(*) AS n FROM cur WHERE lat IS NOT NULL GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY block ORDER BY n DESC, lat, lon) = 1)
+SELECT incident_id, cur.block, best.lat, best.lon, coalesce(n, 0) AS support
+FROM cur LEFT JOIN best ON cur.block = best.block WHERE cur.lat IS NULL
+"""
+
+PERIOD_COMPARISON_REPORT = f"""
+WITH cur AS ({CURRENT_REPORTS}),
+dated AS (SELECT district, category, DATE '2024-12-31' - CAST(occurred_at AS DATE) AS ago FROM cur
+          WHERE category IS NOT NULL AND occurred_at IS NOT NULL),
+levels AS (
+  SELECT CASE grouping(district, category) WHEN 0 THEN 'both' WHEN 1 THEN 'district' WHEN 2 THEN 'category' ELSE 'all' END AS level,
+         district, category, count(*) FILTER (WHERE ago BETWEEN 0 AND 27) AS n,
+         count(*) FILTER (WHERE ago BETWEEN 28 AND 55) AS before_n, count(*) FILTER (WHERE ago BETWEEN 364 AND 391) AS last_year_n
+  FROM dated WHERE ago BETWEEN 0 AND 55 OR ago BETWEEN 364 AND 391 GROUP BY CUBE (district, category))
+SELECT *, (n - before_n) / nullif(before_n, 0) AS change FROM levels WHERE n + before_n + last_year_n > 0
+"""
+
+CATEGORY_SPELLINGS = f"""
+WITH rooted AS (
+  SELECT category, n, regexp_replace(nfc_normalize(upper(category)), '[^\\p{{L}}\\p{{N}}]', '', 'g') AS root FROM ({CATEGORY_RANKING}))
+SELECT category, n, first(category) OVER (PARTITION BY root ORDER BY n DESC, category) AS main_category,
+       CAST(sum(n) OVER (PARTITION BY root) AS BIGINT) AS main_n
+FROM rooted
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "parse_report_snapshot": PARSED_SNAPSHOT,
     "current_incidents": CURRENT_INCIDENTS,
@@ -853,5 +888,8 @@ ORACLE_SQL: dict[str, str] = {
     "feed_lateness_percentiles": FEED_LATENESS_PERCENTILES,
     "record_version_history": RECORD_VERSION_HISTORY,
     "compare_exports": COMPARE_EXPORTS,
+    "recover_positions": RECOVER_POSITIONS,
+    "period_comparison_report": PERIOD_COMPARISON_REPORT,
+    "category_spellings": CATEGORY_SPELLINGS,
     "weekly_category_alerts": WEEKLY_CATEGORY_ALERTS,
 }

@@ -1,11 +1,14 @@
-"""How categories develop: clearance times, weekly alerts and a monthly forecast."""
+"""How categories develop: clearance times, alerts, forecasts, period reports, spellings and chances of being solved."""
 
 from __future__ import annotations
 
-from datetime import date
+import unicodedata
+from datetime import date, datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from blotter.functions.temporal import clock_micros, month_of, week_of, year_of
 from blotter.operators.percentiles import exact_percentiles
@@ -79,3 +82,59 @@ def forecast_category_months(current: DataFrame, cutoff: date = date(2024, 1, 1)
     return ahead.join(counts, ["category", "month"], "left").select(
         "category", first_day.alias("month"), F.coalesce("n", F.lit(0)).cast("bigint").alias("actual"), forecast.alias("forecast")
     )
+
+
+def period_comparison(current: DataFrame, last_day: date = date(2024, 12, 31), days: int = 28) -> DataFrame:
+    """Incidents of the last ``days`` beside those of the days before and of the same weekdays a year earlier.
+
+    ``current`` has ``occurred_at``, ``category`` and ``district``. There is one row
+    per district and category, per district, per category and for all (``level``
+    says which); columns a level does not use are NULL, as is an unknown district.
+    The levels are summed from counts per district and category, not from incidents.
+    """
+    ago = F.datediff(F.lit(last_day), F.to_date("occurred_at"))
+    rows = current.where(F.col("category").isNotNull() & F.col("occurred_at").isNotNull()).select("district", "category", ago.alias("ago"))
+    starts = {"n": 0, "before_n": days, "last_year_n": 364}
+    within = {name: F.col("ago").between(start, start + days - 1) for name, start in starts.items()}
+    counts = rows.where(within["n"] | within["before_n"] | within["last_year_n"]).groupBy("district", "category").agg(*[F.count_if(c).alias(name) for name, c in within.items()])
+    levels = counts.cube("district", "category").agg(*[F.sum(name).alias(name) for name in starts], F.grouping_id().alias("unused"))
+    level = F.element_at(F.array(*map(F.lit, ("both", "district", "category", "all"))), (F.col("unused") + 1).cast("int"))
+    change = F.when(F.col("before_n") > 0, (F.col("n") - F.col("before_n")) / F.col("before_n"))
+    return levels.select(level.alias("level"), "district", "category", *starts, change.alias("change"))
+
+
+@F.pandas_udf(StringType())
+def spelling_root(text: pd.Series) -> pd.Series:
+    """Letters and digits of the text in upper case and composed form: equal for spellings of one name."""
+    composed = text.map(lambda t: unicodedata.normalize("NFC", t.upper()))
+    return composed.map(lambda t: "".join(c for c in t if unicodedata.category(c)[0] in "LN"))
+
+
+def category_spellings(ranking: DataFrame) -> DataFrame:
+    """Each category of ``ranking`` (``category, n``) with the spelling to merge it under and the incidents of all its spellings.
+
+    Texts are spellings of one category when they differ only in case, spaces and
+    punctuation. The commonest is the main one, the smaller text of equally common ones.
+    """
+    rooted = ranking.select("category", "n", spelling_root("category").alias("root"))
+    same = Window.partitionBy("root")
+    main = F.first("category").over(same.orderBy(F.col("n").desc(), "category"))
+    return rooted.select("category", "n", main.alias("main_category"), F.sum("n").over(same).alias("main_n"))
+
+
+def solved_chance(parsed: DataFrame, current: DataFrame, cutoff: datetime = datetime(2024, 1, 1), weight: float = 5.0) -> DataFrame:
+    """The estimated chance that each incident from ``cutoff`` on is solved, learned from what was known before it.
+
+    It is the solved share of the category's earlier incidents, mixed with ``weight``
+    incidents of the overall share, so that rare categories stay near that share.
+    Outcomes recorded from ``cutoff`` on are not read; without any earlier, the
+    chance is NULL.
+    """
+    known = parsed.where((F.col("occurred_at") < F.lit(cutoff).cast("timestamp_ntz")) & (F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    known = current_incidents(known, ["occurred_at", "category", "solved"]).where(F.col("solved").isNotNull())
+    by_category = known.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.count_if("solved").alias("solved_n"))
+    n, solved_n = by_category.agg(F.sum("n"), F.sum("solved_n")).first()
+    share = F.lit(solved_n / n if n else None).cast("double")
+    rates = by_category.select(F.col("category").alias("known"), ((F.col("solved_n") + weight * share) / (F.col("n") + weight)).alias("rate"))
+    new = current.where(F.col("occurred_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return new.join(rates, F.col("category").eqNullSafe(F.col("known")), "left").select("incident_id", F.coalesce("rate", share).alias("chance"))
