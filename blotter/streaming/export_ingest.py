@@ -49,8 +49,8 @@ class ExportIngest:
 
     Each batch writes only its own rows: the current version of every record
     it contains (a delta of the incident table) and its bad lines (a delta of
-    the quarantine). Every ``compact_every`` batches both tables are folded
-    into new snapshots.
+    the quarantine). Every ``compact_every`` batches those of both tables are
+    merged.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, layout: ex.ExportLayout = ex.STANDARD_LAYOUT,
@@ -62,7 +62,7 @@ class ExportIngest:
         self.incidents = VersionedTable(spark, f"{base}/incidents", INCIDENT_TABLE_SCHEMA,
                                         ["incident_id"], ex.EXPORT_VERSION_ORDER)
         self.quarantine = VersionedTable(spark, f"{base}/quarantine", QUARANTINE_SCHEMA,
-                                         ["line_id"], ["file_name", "line_no"])
+                                         ["line_id"], ["file_name", "line_no"], pieces=1)
         self.checkpoint = f"{base}/_checkpoints/ingest"
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,9 +72,8 @@ class ExportIngest:
             self.incidents.write_delta(ex.current_from_export(ex.good_rows(classified, self.layout)), batch_id)
         finally:
             classified.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.quarantine.compact(batch_id)
-            self.incidents.compact(batch_id)
+        self.quarantine.settle(batch_id, self.compact_every)
+        self.incidents.settle(batch_id, self.compact_every)
 
     def table(self) -> DataFrame:
         return self.incidents.read()

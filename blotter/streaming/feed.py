@@ -4,11 +4,10 @@ The feed is read as a file stream of Parquet files (new files are new
 messages). Every job keeps its progress in a checkpoint folder, so a restart
 resumes after the last committed micro-batch and never loses or repeats a
 file. Keyed tables are maintained by :class:`UpsertSink` from
-``foreachBatch``: each batch writes only its own winners per key as a delta,
-readers merge the newest snapshot with the deltas after it by a max per key,
-and the deltas are compacted into a snapshot every few batches (see
-:mod:`blotter.sources.versioned`); because the merge is idempotent, a batch
-replayed after a stop mid-write changes nothing further. Result tables that
+``foreachBatch``: each batch writes only its own winners per key, readers merge
+the stored batches by a max per key, and older batches are merged into ever
+larger folders (see :mod:`blotter.sources.versioned`); because the merge is
+idempotent, a batch replayed after a stop mid-write changes nothing further. Result tables that
 depend on the current records (category counts, band counts, outcome counts)
 are kept by differences: each batch counts the old and new versions of the
 records it touches and adds the difference.
@@ -94,7 +93,7 @@ class UpsertSink:
     """``foreachBatch`` function merging each micro-batch into a keyed table.
 
     The batch's own winners per key are written as a delta of ``table``;
-    every ``compact_every`` batches the deltas are folded into a snapshot.
+    every ``compact_every`` batches the deltas are merged.
     ``derived`` maps a name to a count table and a counting function of
     current rows. Count tables are kept by differences: the previous rows of
     the keys the batch touches are looked up (as of the previous batch, so a
@@ -102,7 +101,7 @@ class UpsertSink:
     counted, and the difference is written as a delta of the count table.
     With ``only_changes`` a batch leaves out winners that the table's own rows
     beat or equal. Writes and shuffles follow the batch; looking up previous
-    rows also scans the stored files, and compaction rewrites the table.
+    rows reads the pieces of the table in which the batch's keys can be.
     """
 
     def __init__(
@@ -138,10 +137,8 @@ class UpsertSink:
             table.write_delta(changes, batch_id)
         finally:
             winners.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            table.compact(batch_id)
-            for counts, _ in self.derived.values():
-                counts.compact(batch_id)
+        for stored in (table, *(counts for counts, _ in self.derived.values())):
+            stored.settle(batch_id, self.compact_every)
 
 
 def _start(stream: DataFrame, sink: Callable, checkpoint: str, available_now: bool,
@@ -181,14 +178,15 @@ class FeedTables:
         self.current = VersionedTable(spark, f"{base}/current_records", FEED_RECORD_SCHEMA,
                                       ["incident_id"], FEED_VERSION_ORDER)
         self.category_counts = VersionedTable(spark, f"{base}/category_counts", CATEGORY_COUNT_SCHEMA,
-                                              ["category"], pick="sum")
+                                              ["category"], pick="sum", pieces=1)
         self.band_counts = VersionedTable(spark, f"{base}/time_band_counts", BAND_COUNT_SCHEMA,
-                                          ["band_start", "band"], pick="sum")
+                                          ["band_start", "band"], pick="sum", pieces=1)
         self.outcome_counts = VersionedTable(spark, f"{base}/outcomes_by_location", OUTCOME_COUNT_SCHEMA,
-                                             ["solved", "lat", "lon"], pick="sum")
+                                             ["solved", "lat", "lon"], pick="sum", pieces=1)
         self.deliveries = VersionedTable(spark, f"{base}/first_deliveries", DELIVERY_SCHEMA,
                                          ["id", "updated_on"], ["received_at", "msg_id"], pick="earliest")
-        self.windowed = VersionedTable(spark, f"{base}/windowed_counts", WINDOWED_SCHEMA, ["day", "category"], ["n"])
+        self.windowed = VersionedTable(spark, f"{base}/windowed_counts", WINDOWED_SCHEMA, ["day", "category"], ["n"],
+                                       pieces=1)
         self.checkpoint = f"{base}/_checkpoints"
 
 
