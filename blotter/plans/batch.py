@@ -15,6 +15,7 @@ from blotter.operators.zones import (
     sparsest_zones,
     zone_cost,
 )
+from blotter.operators.feed import upsert_feed_into_incidents
 from blotter.operators.versions import latest_per_key
 from blotter.plans import analyses as an
 from blotter.plans import reports as rp
@@ -231,3 +232,63 @@ def csv_report_run(
     finally:
         rows.unpersist()
     return spark.read.parquet(f"{base}/report/items")
+
+
+def counted_results(current: DataFrame) -> dict[str, DataFrame]:
+    """The four results that count incidents by category, band, outcome and place, and month."""
+    return {
+        "category_ranking": an.category_ranking(current),
+        "time_band_counts": an.time_band_counts(current),
+        "outcomes_by_location": an.outcomes_by_location(current),
+        "top_months": an.top_months(current),
+    }
+
+
+def moved_counts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Items of the counted results whose count differs between two incident tables.
+
+    One row per item: ``result`` (the name of its folder), ``label`` (category,
+    band or month; NULL for places), ``solved``, ``lat`` and ``lon`` (places
+    only), ``old_n`` and ``new_n``, NULL where a side does not list the item.
+    Only counts are compared, so nothing but aggregates is shuffled.
+    """
+    labels = {"category_ranking": "category", "time_band_counts": "band", "top_months": "month_name"}
+    item = ["result", "label", "solved", "lat", "lon"]
+    counts = None
+    for side, incidents in (("old_n", old), ("new_n", new)):
+        for name, df in counted_results(incidents).items():
+            label = F.col(labels[name]) if name in labels else F.lit(None)
+            place = [F.col(c) if name not in labels else F.lit(None) for c in item[2:]]
+            part = df.select(
+                F.lit(RESULT_FOLDERS[name]).alias("result"), label.cast("string").alias("label"),
+                *[p.cast(t).alias(c) for p, t, c in zip(place, ("boolean", "double", "double"), item[2:], strict=True)],
+                *[(F.col("n") if s == side else F.lit(None)).cast("bigint").alias(s) for s in ("old_n", "new_n")],
+            )
+            counts = part if counts is None else counts.union(part)
+    both = counts.groupBy(*item).agg(F.max("old_n").alias("old_n"), F.max("new_n").alias("new_n"))
+    return both.where(~F.col("old_n").eqNullSafe(F.col("new_n")))
+
+
+def update_results_run(
+    incidents: DataFrame,
+    feed: DataFrame,
+    out_dir: str,
+    mode: str = "errorifexists",
+    cap: int = rp.DEFAULT_CAP,
+) -> DataFrame:
+    """Merge newly arrived reports into the current incidents, renew results and report, list what moved.
+
+    Below ``out_dir`` it writes the merged table (``_incidents``), the six result
+    folders, the charts and marker documents (``report``) and the counts that
+    differ from those of ``incidents`` (``moved``), which it returns (see
+    :func:`moved_counts`). With ``mode='overwrite'`` these replace the results of
+    the day before; ``incidents`` must then be stored elsewhere, as Spark cannot
+    replace a table that it still reads. Reports that were merged before, and
+    repeated deliveries, move nothing.
+    """
+    spark, base = incidents.sparkSession, out_dir.rstrip("/")
+    upsert_feed_into_incidents(incidents, feed).select(*CANONICAL_COLUMNS).write.mode(mode).parquet(f"{base}/_incidents")
+    merged = spark.read.parquet(f"{base}/_incidents")
+    report_generation_run(spark, write_analysis_folders(merged, base, mode), f"{base}/report", cap, mode)
+    moved_counts(incidents, merged).write.mode(mode).parquet(f"{base}/moved")
+    return spark.read.parquet(f"{base}/moved")

@@ -564,6 +564,13 @@ def refresh_zone_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.zones(spark)
 
 
+def update_results_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily update: results of the snapshot are written, then replaced by those that include the feed."""
+    current = _stored_current(spark, tables_dir, "update_results_run")
+    base = run_dir(spark, "update_results_run")
+    write_result(bt.counted_results(current), base)
+    return bt.update_results_run(current, _feed(spark, tables_dir), base, mode="overwrite")
+
 
 # Streams over the feed -----------------------------------------------------
 

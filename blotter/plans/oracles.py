@@ -266,6 +266,36 @@ QUALIFY row_number() OVER (PARTITION BY incident_id
                            ORDER BY updated_at DESC NULLS LAST, src DESC, msg_id DESC NULLS LAST) = 1
 """
 
+
+
+def _counted(table: str) -> str:
+    return f"""
+SELECT 'q1' AS result, category AS label, NULL::BOOLEAN AS solved, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon, count(*) AS n
+FROM {table} WHERE category IS NOT NULL GROUP BY category
+UNION ALL
+SELECT 'q2', {_BAND}, NULL, NULL, NULL, count(*)
+FROM (SELECT hour(occurred_at) AS h FROM {table} WHERE occurred_at IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'q4', NULL, solved, lat, lon, count(*)
+FROM {table} WHERE solved IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY solved, lat, lon
+UNION ALL
+SELECT 'q5', {_MONTHS}[m], NULL, NULL, NULL, n FROM (
+  SELECT month(occurred_at) AS m, count(*) AS n FROM {table} WHERE occurred_at IS NOT NULL GROUP BY 1
+  ORDER BY n DESC, m LIMIT 3)
+"""
+
+
+MOVED_COUNTS = f"""
+WITH before AS ({CURRENT_INCIDENTS}), after AS ({UPSERT_FEED_INTO_INCIDENTS}),
+old AS ({_counted("before")}), new AS ({_counted("after")})
+SELECT coalesce(old.result, new.result) AS result, coalesce(old.label, new.label) AS label,
+       coalesce(old.solved, new.solved) AS solved, coalesce(old.lat, new.lat) AS lat,
+       coalesce(old.lon, new.lon) AS lon, old.n AS old_n, new.n AS new_n
+FROM old FULL JOIN new ON old.result = new.result
+  AND (old.label, old.solved, old.lat, old.lon) IS NOT DISTINCT FROM (new.label, new.solved, new.lat, new.lon)
+WHERE old.n IS DISTINCT FROM new.n
+"""
+
 LATE_ARRIVALS_BY_DAY = """
 WITH firsts AS (
   SELECT * FROM report_feed
@@ -892,4 +922,5 @@ ORACLE_SQL: dict[str, str] = {
     "period_comparison_report": PERIOD_COMPARISON_REPORT,
     "category_spellings": CATEGORY_SPELLINGS,
     "weekly_category_alerts": WEEKLY_CATEGORY_ALERTS,
+    "update_results_run": MOVED_COUNTS,
 }
