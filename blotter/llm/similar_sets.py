@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blotter.llm import text as tx
 from blotter.llm.components import connected_components
 from blotter.llm.rare_shingles import pairs_by_rare_shingles
-from blotter.llm.storage import stored
+from blotter.llm.storage import rows_of_ids, stored
 
 #: Numbers that hold the parity bits of a text's shingles.
 PARITY_LONGS = 16
@@ -126,9 +126,8 @@ def linked_sets(docs: DataFrame, width: int, percent: int, keys: Keys) -> DataFr
     met = members.withColumn("centre", F.min("member").over(Window.partitionBy("bucket"))).where("centre < member")
     met = stored(met, "sets-buckets")
     stars = stored(met.select(F.col("centre").alias("a"), F.col("member").alias("b")).distinct(), "sets-stars")
-    # Stored first, so that Spark knows how few they are before it chooses whether to move all texts.
     ids = stored(stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "sets-ids")
-    texts = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "sets-texts")
+    texts = stored(rows_of_ids(docs.select("doc_id", "text"), ids, "doc_id"), "sets-texts")
     links = stored(_confirmed(stars, texts, width, percent).union(copies), "sets-links")
     groups = stored(connected_components(links), "sets-groups")
 
