@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blotter.llm import text as tx
 from blotter.llm.components import connected_components
 from blotter.llm.rare_shingles import pairs_by_rare_shingles
-from blotter.llm.storage import rows_of_ids, stored
+from blotter.llm.storage import may_be_in, rows_of_ids, stored
 
 #: Numbers that hold the parity bits of a text's shingles.
 PARITY_LONGS = 16
@@ -109,6 +109,21 @@ def _apart(met: DataFrame, groups: DataFrame, kinds: DataFrame, texts: DataFrame
     return pairs_by_rare_shingles(texts.join(members, "doc_id"), parities, PARITY_LONGS, width, percent)
 
 
+def _kinds(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per distinct set, with its smallest id ``a``, and the pairs ``a``, ``b`` of that and each other id.
+
+    Most sets stand in one row only. Those stay where they are; rows of the
+    others, and the few that a filter takes for such, are moved and grouped.
+    """
+    kind = ["n_shingles", "low", "high"]
+    several = stored(signed.groupBy(*kind).count().where("count > 1").select("low"), "sets-several")
+    shared = may_be_in(several, "low")
+    grouped = signed.where(shared).groupBy(*kind).agg(F.min("doc_id").alias("a"), F.first("keys").alias("keys"), F.first("parity").alias("parity"))
+    grouped = stored(grouped, "sets-kinds")
+    copies = signed.where(shared).join(grouped.select(*kind, "a"), kind).select("a", F.col("doc_id").alias("b")).where("a != b")
+    return signed.where(~shared).select(*kind, F.col("doc_id").alias("a"), "keys", "parity").union(grouped), copies
+
+
 def linked_sets(docs: DataFrame, width: int, percent: int, keys: Keys) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it reaches by links.
 
@@ -119,8 +134,7 @@ def linked_sets(docs: DataFrame, width: int, percent: int, keys: Keys) -> DataFr
     """
     signed = stored(_signed(docs, width, keys), "sets-signed")
     usable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    kinds = stored(usable.groupBy("n_shingles", "low", "high").agg(F.min("doc_id").alias("a"), F.first("keys").alias("keys"), F.first("parity").alias("parity")), "sets-kinds")
-    copies = usable.join(kinds.select("n_shingles", "low", "high", "a"), ["n_shingles", "low", "high"]).select("a", F.col("doc_id").alias("b")).where("a != b")
+    kinds, copies = _kinds(usable)
 
     members = kinds.select(F.explode("keys").alias("bucket"), F.col("a").alias("member"))
     met = members.withColumn("centre", F.min("member").over(Window.partitionBy("bucket"))).where("centre < member")

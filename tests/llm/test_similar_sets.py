@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from blotter.llm import jaccard_join, near_duplicates
+from blotter.llm.similar_sets import _kinds
 
 
 def shingles(text, width):
@@ -103,3 +104,12 @@ def test_a_shared_page_template_costs_no_more_than_its_texts(spark, find):
     seconds(100)
     few, many = seconds(1500), seconds(6000)
     assert many < 8 * few
+
+
+def test_one_row_per_distinct_set(spark):
+    # invented: ids 1, 3 and a repeated row have one set; 3 has another set of its own, too
+    rows = [(1, 7, 70), (3, 7, 70), (1, 7, 70), (3, 8, 80), (4, 9, 90), (5, 9, 91)]
+    signed = spark.createDataFrame([(i, 2, low, high, [low], [high]) for i, low, high in rows], "doc_id long, n_shingles long, low long, high long, keys array<long>, parity array<long>")
+    kinds, copies = _kinds(signed)
+    assert sorted((r["a"], r["keys"], r["parity"]) for r in kinds.collect()) == [(1, [7], [70]), (3, [8], [80]), (4, [9], [90]), (5, [9], [91])]
+    assert [tuple(r) for r in copies.collect()] == [(1, 3)]
