@@ -61,6 +61,13 @@ def test_near_repeats_equal_a_count_of_all_pairs(spark):
     assert near_repeats(current.limit(0)).collect() == []
 
 
+def test_near_repeats_send_no_incidents_to_every_machine(spark):
+    rows = [(i, START + dt.timedelta(hours=i), "A", None, 41.5, -87.5, START) for i in range(50)]
+    found = near_repeats(spark.createDataFrame(rows, CANONICAL))
+    assert len(found.collect()) == 49
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_cells_of_a_small_grid(spark):
     # four cells in a row with 1, 1, 1 and 9 incidents: mean 3, spread sqrt(12)
     cells = spark.createDataFrame([(0, c, n) for c, n in enumerate([1, 1, 1, 9])], "cell_row long, cell_col long, n long")
