@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from blotter.functions.temporal import clock_micros, month_of, week_of, year_of
 from blotter.operators.percentiles import exact_percentiles
+from blotter.operators.versions import latest_per_key
 from blotter.plans.analyses import current_incidents
 from blotter.session import ensure_checkpoint_dir
 
@@ -130,9 +131,13 @@ def solved_chance(parsed: DataFrame, current: DataFrame, cutoff: datetime = date
     Outcomes recorded from ``cutoff`` on are not read; without any earlier, the
     chance is NULL.
     """
-    known = parsed.where((F.col("occurred_at") < F.lit(cutoff).cast("timestamp_ntz")) & (F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz")))
-    known = current_incidents(known, ["occurred_at", "category", "solved"]).where(F.col("solved").isNotNull())
-    by_category = known.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.count_if("solved").alias("solved_n"))
+    ensure_checkpoint_dir(parsed.sparkSession)
+    # Versions are marked and not filtered: Spark would move a filter below the parsing and read every time text many times over.
+    before = lambda time: F.coalesce(F.col(time) < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    marked = parsed.withColumn("early", before("occurred_at") & before("updated_at"))
+    known = latest_per_key(marked, ["incident_id"], ["early", "updated_at"], ["incident_id", "early", "occurred_at", "category", "solved"])
+    known = known.where(F.col("early") & F.col("solved").isNotNull())
+    by_category = known.groupBy("category").agg(F.count(F.lit(1)).alias("n"), F.count_if("solved").alias("solved_n")).checkpoint()
     n, solved_n = by_category.agg(F.sum("n"), F.sum("solved_n")).first()
     share = F.lit(solved_n / n if n else None).cast("double")
     rates = by_category.select(F.col("category").alias("known"), ((F.col("solved_n") + weight * share) / (F.col("n") + weight)).alias("rate"))

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
+from blotter.plans.analyses import current_incidents
 from blotter.plans.places import danger_areas, private_map_cells, touching_areas, with_recovered_positions
 from blotter.plans.trends import category_spellings, solved_chance
+from blotter.sources.snapshot import parse_report_snapshot
 
 CANONICAL = "incident_id long, occurred_at timestamp_ntz, category string, solved boolean, lat double, lon double, updated_at timestamp_ntz"
 
@@ -73,3 +75,13 @@ def test_chance_follows_what_was_known_before(spark):
     chance = {r["incident_id"]: r["chance"] for r in solved_chance(frame(rows + later + scored), frame(scored + rows[:3])).collect()}
     assert chance == {1000: pytest.approx(1, abs=0.1), 1001: pytest.approx(0, abs=0.1), 1002: 0.5, 1003: 0.5}
     assert [r["chance"] for r in solved_chance(frame(scored), frame(scored)).collect()] == [None] * 4
+
+
+def test_chance_reads_every_time_text_once(spark):
+    # made up for the test: one known outcome and its later correction, one incident to score, one without a time
+    rows = [(1, "05/01/2023 01:00:00 AM", "true", "05/02/2023 01:00:00 AM"), (1, "05/01/2023 01:00:00 AM", "false", "02/01/2024 01:00:00 AM"), (2, "01/01/2024 12:00:00 AM", "false", "02/01/2024 01:00:00 AM"), (3, None, "false", "05/02/2023 01:00:00 AM")]
+    reports = spark.createDataFrame([(i, at, "A", solved, None, None, updated) for i, at, solved, updated in rows], "id long, date_text string, primary_type string, arrest string, latitude string, longitude string, updated_on string")
+    parsed = parse_report_snapshot(reports)
+    found = solved_chance(parsed, current_incidents(parsed, ["occurred_at", "category"]))
+    assert [tuple(r) for r in found.collect()] == [(2, 1.0)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
